@@ -111,11 +111,15 @@ def write_table(
     partitioning is kept and no shuffle is added. No index column is added.
 
     The output path is checked against ``inputs`` or, when not given, the
-    files ``df`` reads, before anything is deleted.
+    files ``df`` reads and the folders holding them, before anything is
+    deleted.
     """
     if num_files is not None and num_files < 1:
         raise ValueError(f"num_files must be at least 1, got {num_files}")
-    check_output_path(path, df.inputFiles() if inputs is None else inputs)
+    if inputs is None:
+        files = df.inputFiles()
+        inputs = set(files) | {posixpath.dirname(f) for f in files}
+    check_output_path(path, inputs)
     if num_files is not None:
         df = df.repartition(num_files)
     df.write.mode(mode).option("compression", compression).parquet(path)
