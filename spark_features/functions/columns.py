@@ -77,13 +77,17 @@ def indicator(c: str | Column, value: str, *, null_as_zero: bool = False) -> Col
 def indicator_map(c: str | Column, vocabulary: Sequence[str], *, null_as_zero: bool = True) -> Column:
     """A ``map<string,int>`` with one key per vocabulary value.
 
-    Each key maps to that value's indicator. The key array is a constant, so
-    the map costs one comparison per key and row, like separate columns.
+    Each key maps to that value's indicator. The keys form one constant map
+    whose values are replaced row by row, so no map is rebuilt or checked
+    for duplicate keys per row.
     """
-    keys = F.array(*[F.lit(v) for v in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    vals = (
-        F.array(*[indicator(c, v, null_as_zero=null_as_zero) for v in vocabulary])
-        if vocabulary
-        else F.array().cast("array<int>")
-    )
-    return F.map_from_arrays(keys, vals)
+    if not vocabulary:
+        return F.create_map().cast("map<string,int>")
+    template = F.create_map(*[x for v in vocabulary for x in (F.lit(v), F.lit(0))])
+    category = _col(c)
+
+    def flag(key: Column, _: Column) -> Column:
+        hit = (category == key).cast("int")
+        return F.coalesce(hit, F.lit(0)) if null_as_zero else hit
+
+    return F.transform_values(template, flag)

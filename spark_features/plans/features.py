@@ -18,7 +18,8 @@ The six features, in output order after the input columns minus category:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,6 +142,20 @@ def fit(df: DataFrame, spec: FeatureSpec = DISTRIBUTED_SPEC, *, both_thresholds:
     sketched threshold together.
     """
     require_columns(df, spec.required)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        # The vocabulary scan is independent of the amount passes; run it
+        # alongside them so the two jobs share the cluster.
+        vocab_job = (
+            pool.submit(stats.vocabulary, df, spec.category, spec.max_categories)
+            if spec.categories is None
+            else None
+        )
+        fitted = _fit_amount(df, spec, both_thresholds)
+        vocab = tuple(vocab_job.result()) if vocab_job is not None else tuple(spec.categories)
+    return replace(fitted, vocabulary=vocab)
+
+
+def _fit_amount(df: DataFrame, spec: FeatureSpec, both_thresholds: bool) -> FeatureStats:
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     aggs += stats.moment_columns("amt", spec.amount)
     aggs += stats.quantile_sketch_columns("amt", spec.amount, spec.quantile, spec.relative_error)
@@ -157,17 +172,13 @@ def fit(df: DataFrame, spec: FeatureSpec = DISTRIBUTED_SPEC, *, both_thresholds:
             relative_error=spec.relative_error,
             sketches={"amount": sketch},
         )["amount"][1]
-    if spec.categories is None:
-        vocab = tuple(stats.vocabulary(df, spec.category, spec.max_categories))
-    else:
-        vocab = tuple(spec.categories)
     return FeatureStats(
         n_rows=int(row["n_rows"]),
         n_amounts=m.n,
         mean=m.mean,
         sd=m.sd,
         threshold=exact if spec.threshold == "exact" else approx,
-        vocabulary=vocab,
+        vocabulary=(),
         p95_exact=exact,
         p95_approx=approx,
     )

@@ -24,7 +24,7 @@ def test_transform_adds_no_exchange_and_no_python(spark, sf_small):
         plan = formatted(transform(df, fit(df, spec), spec))
         assert "Exchange" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-        assert "WholeStageCodegen" in plan
+        assert "[codegen id" in plan
 
 
 def test_statistics_read_only_needed_columns(spark, sf_small):
