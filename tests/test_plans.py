@@ -38,4 +38,6 @@ def test_statistics_read_only_needed_columns(spark, sf_small):
     assert read_schema and all("amount" in s and "category" not in s and "user_id" not in s for s in read_schema)
     assert "ObjectHashAggregate" in plan or "HashAggregate" in plan
     distinct = formatted(df.select("category").where(F.col("category").isNotNull()).distinct())
-    assert "partial" in distinct.lower()
+    tree = distinct.split("\n\n")[0]
+    # A partial aggregate below the exchange and a final one above it.
+    assert tree.count("HashAggregate") == 2 and tree.index("HashAggregate") < tree.index("Exchange")
