@@ -44,8 +44,8 @@ def _features_sql(source: str, stats_source: str, columns: str, *, flag_zero: bo
         f"CAST(category = '{c}' AS INTEGER) AS cat_{c}" for c in DEFAULT_CATEGORIES
     )
     return f"""
-WITH v AS (SELECT *, CASE WHEN NOT isnan(amount) THEN amount END AS va FROM {source}),
-fit AS (SELECT CASE WHEN NOT isnan(amount) THEN amount END AS va FROM {stats_source}),
+WITH v AS (SELECT *, CASE WHEN isfinite(amount) OR isinf(amount) THEN amount END AS va FROM {source}),
+fit AS (SELECT CASE WHEN isfinite(amount) OR isinf(amount) THEN amount END AS va FROM {stats_source}),
 s AS (SELECT avg(va) AS m, stddev_samp(va) AS sd, quantile_cont(va, 0.95) AS t FROM fit)
 SELECT {columns},
        CASE WHEN va > -1 THEN ln(1 + va) END AS amount_log,
@@ -61,13 +61,13 @@ FROM v, s
 # ln(1 + amount) per transaction.
 LOG1P_FEATURE_SQL = """
 SELECT transaction_id, amount,
-       CASE WHEN NOT isnan(amount) AND amount > -1 THEN ln(1 + amount) END AS amount_log
+       CASE WHEN (isfinite(amount) OR isinf(amount)) AND amount > -1 THEN ln(1 + amount) END AS amount_log
 FROM txns
 """
 
 # Amount z-score against the whole table's mean and sample deviation.
 ZSCORE_FEATURE_SQL = """
-WITH v AS (SELECT transaction_id, amount, CASE WHEN NOT isnan(amount) THEN amount END AS va FROM txns),
+WITH v AS (SELECT transaction_id, amount, CASE WHEN isfinite(amount) OR isinf(amount) THEN amount END AS va FROM txns),
 s AS (SELECT avg(va) AS m, stddev_samp(va) AS sd FROM v)
 SELECT transaction_id, amount, (va - s.m) / NULLIF(s.sd, 0) AS amount_zscore FROM v, s
 """
@@ -75,7 +75,7 @@ SELECT transaction_id, amount, (va - s.m) / NULLIF(s.sd, 0) AS amount_zscore FRO
 # amount / (tenure_days + 1), NULL on a zero divisor.
 AMOUNT_PER_TENURE_SQL = """
 SELECT transaction_id, amount, tenure_days,
-       CASE WHEN NOT isnan(amount) THEN amount END / NULLIF(tenure_days + 1, 0) AS amount_per_tenure
+       CASE WHEN isfinite(amount) OR isinf(amount) THEN amount END / NULLIF(tenure_days + 1, 0) AS amount_per_tenure
 FROM txns
 """
 
@@ -88,7 +88,7 @@ FROM txns
 
 # Flag above the exact interpolated 95th percentile; invalid amounts give 0.
 HIGH_VALUE_EXACT_SQL = """
-WITH v AS (SELECT transaction_id, amount, CASE WHEN NOT isnan(amount) THEN amount END AS va FROM txns),
+WITH v AS (SELECT transaction_id, amount, CASE WHEN isfinite(amount) OR isinf(amount) THEN amount END AS va FROM txns),
 s AS (SELECT quantile_cont(va, 0.95) AS t FROM v)
 SELECT transaction_id, amount, COALESCE(CAST(va > s.t AS INTEGER), 0) AS high_value_flag FROM v, s
 """
@@ -107,8 +107,8 @@ FROM txns
 # Three row-local features appended to all input columns.
 APPEND_FEATURES_SQL = """
 SELECT *,
-       CASE WHEN NOT isnan(amount) AND amount > -1 THEN ln(1 + amount) END AS amount_log,
-       CASE WHEN NOT isnan(amount) THEN amount END / NULLIF(tenure_days + 1, 0) AS amount_per_tenure,
+       CASE WHEN (isfinite(amount) OR isinf(amount)) AND amount > -1 THEN ln(1 + amount) END AS amount_log,
+       CASE WHEN isfinite(amount) OR isinf(amount) THEN amount END / NULLIF(tenure_days + 1, 0) AS amount_per_tenure,
        num_past_txns / NULLIF(tenure_days + 1, 0) AS txn_velocity
 FROM txns
 """
@@ -129,8 +129,8 @@ MERGED_FEATURES_SQL = _features_sql(
 # Z-scores of five numeric columns against their own moments.
 STANDARDIZED_COLUMNS_SQL = """
 WITH v AS (SELECT transaction_id,
-                  CASE WHEN NOT isnan(amount) THEN amount END AS a,
-                  CASE WHEN NOT isnan(avg_past_amount) THEN avg_past_amount END AS p,
+                  CASE WHEN isfinite(amount) OR isinf(amount) THEN amount END AS a,
+                  CASE WHEN isfinite(avg_past_amount) OR isinf(avg_past_amount) THEN avg_past_amount END AS p,
                   CAST(age AS DOUBLE) AS g, CAST(tenure_days AS DOUBLE) AS d,
                   CAST(num_past_txns AS DOUBLE) AS k
            FROM txns),

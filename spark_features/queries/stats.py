@@ -32,18 +32,18 @@ MEASURE_COLUMNS = (
 ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM txns"
 
 # Mean of valid amounts.
-MEAN_AMOUNT_SQL = "SELECT avg(CASE WHEN NOT isnan(amount) THEN amount END) AS mean_amount FROM txns"
+MEAN_AMOUNT_SQL = "SELECT avg(CASE WHEN isfinite(amount) OR isinf(amount) THEN amount END) AS mean_amount FROM txns"
 
 # Count and sample deviation of valid amounts.
 SD_AMOUNT_SQL = """
 SELECT count(va) AS n_amounts, stddev_samp(va) AS sd_amount
-FROM (SELECT CASE WHEN NOT isnan(amount) THEN amount END AS va FROM txns)
+FROM (SELECT CASE WHEN isfinite(amount) OR isinf(amount) THEN amount END AS va FROM txns)
 """
 
 # Count and exact interpolated 95th percentile of valid amounts.
 P95_AMOUNT_SQL = """
 SELECT count(va) AS n_amounts, quantile_cont(va, 0.95) AS p95_amount
-FROM (SELECT CASE WHEN NOT isnan(amount) THEN amount END AS va FROM txns)
+FROM (SELECT CASE WHEN isfinite(amount) OR isinf(amount) THEN amount END AS va FROM txns)
 """
 
 # Distinct categories with their 1-based rank in code-point order.
@@ -56,14 +56,14 @@ FROM (SELECT DISTINCT category FROM txns WHERE category IS NOT NULL)
 MEASURE_MOMENTS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS sd,
        min(x) AS min_value, max(x) AS max_value
-FROM (SELECT CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END AS x FROM txns)"""
+FROM (SELECT CASE WHEN isfinite(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END AS x FROM txns)"""
     for c in MEASURE_COLUMNS
 )
 
 # Exact 95th percentiles of the two per-tenure ratios where they are defined.
 RATIO_P95_SQL = """
 WITH r AS (
-  SELECT CASE WHEN NOT isnan(amount) THEN amount END / NULLIF(tenure_days + 1, 0) AS apt,
+  SELECT CASE WHEN isfinite(amount) OR isinf(amount) THEN amount END / NULLIF(tenure_days + 1, 0) AS apt,
          num_past_txns / NULLIF(tenure_days + 1, 0) AS vel
   FROM txns)
 SELECT 'amount_per_tenure' AS feature, count(apt) AS n, quantile_cont(apt, 0.95) AS p95 FROM r

@@ -13,7 +13,7 @@ from tests.helpers import duck
 def valid_amounts(folder):
     con = duck(folder)
     return np.sort(
-        np.array([r[0] for r in con.sql("SELECT amount FROM txns WHERE amount IS NOT NULL AND NOT isnan(amount)").fetchall()])
+        np.array([r[0] for r in con.sql("SELECT amount FROM txns WHERE isfinite(amount) OR isinf(amount)").fetchall()])
     )
 
 
@@ -80,7 +80,7 @@ def test_fit_feature_stats(spark, folder):
     con = duck(folder)
     want = con.sql(
         "SELECT count(*), count(va), avg(va), stddev_samp(va), quantile_cont(va, 0.95) "
-        "FROM (SELECT CASE WHEN NOT isnan(amount) THEN amount END va FROM txns)"
+        "FROM (SELECT CASE WHEN isfinite(amount) OR isinf(amount) THEN amount END va FROM txns)"
     ).fetchall()[0]
     assert (r["n_rows"], r["n_amounts"]) == want[:2]
     assert r["amount_mean"] == pytest.approx(want[2], rel=1e-12)
