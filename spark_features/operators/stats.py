@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from spark_features.functions.columns import valid_double
 
-DEFAULT_BUCKETS = 1 << 16
+DEFAULT_BUCKETS = 4096
+SKETCH_FAN_IN = 256
 DEFAULT_RELATIVE_ERROR = 0.001
 DEFAULT_MAX_CATEGORIES = 1000
 
@@ -116,11 +117,118 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
 
 
+def approx_quantile(
+    df: DataFrame, c: str | Column, p: float = 0.95, relative_error: float = DEFAULT_RELATIVE_ERROR
+) -> DataFrame:
+    """One row: ``n`` valid values and their sketched ``p``-quantile ``value``."""
+    return df.agg(
+        F.count(valid_double(c)).alias("n"),
+        approx_quantile_column(c, p, relative_error).alias("value"),
+    )
+
+
+# ---------------------------------------------------------------------------
+# Quantile sketches, merged per group of tasks
+
+
+@dataclass(frozen=True)
+class Sketch:
+    """What one sketch pass learns about the valid values of a column.
+
+    ``lo`` and ``hi`` bracket the target quantile. ``mid`` is the sketched
+    quantile itself, kept only when one sketch covered the whole input so
+    that its rank guarantee holds; otherwise None.
+    """
+
+    n: int
+    min: float | None
+    max: float | None
+    lo: float | None
+    mid: float | None
+    hi: float | None
+
+
+def sketch_groups(df: DataFrame, fan_in: int | None = None) -> int:
+    """How many groups of at most ``fan_in`` input tasks merge their sketches.
+
+    A global sketch aggregate merges one partial sketch per task in a single
+    final task; grouping tasks keeps each final merge at ``fan_in`` sketches
+    and spreads the merges over the cluster.
+    """
+    return max(1, math.ceil(df.rdd.getNumPartitions() / (fan_in or SKETCH_FAN_IN)))
+
+
+def task_group(groups: int) -> Column:
+    """The sketch group of the task reading each row."""
+    return F.spark_partition_id() % F.lit(groups) if groups > 1 else F.lit(0)
+
+
+def quantile_sketch_columns(
+    prefix: str, c: str | Column, p: float, relative_error: float = DEFAULT_RELATIVE_ERROR
+) -> list[Column]:
+    """Aggregate columns that bracket the ``p``-quantile of ``c``.
+
+    Embed them in an aggregate (global or per task group) and combine the
+    result rows with ``read_sketch``.
+    """
+    x = valid_double(c)
+    margin = 2.0 * relative_error
+    probs = [max(0.0, p - margin), float(p), min(1.0, p + margin)]
+    return [
+        F.count(x).alias(f"{prefix}__qn"),
+        F.min(x).alias(f"{prefix}__qmin"),
+        F.max(x).alias(f"{prefix}__qmax"),
+        F.percentile_approx(x, probs, _accuracy(relative_error)).alias(f"{prefix}__qsketch"),
+    ]
+
+
+def read_sketch(rows: Sequence, prefix: str) -> Sketch:
+    """Combine per-group rows of ``quantile_sketch_columns`` into one ``Sketch``.
+
+    A quantile of the whole input lies between the smallest and the largest
+    quantile of its groups, so the bracket stays valid for any grouping.
+    """
+    rows = [r for r in rows if r[f"{prefix}__qn"]]
+    if not rows:
+        return Sketch(0, None, None, None, None, None)
+    sketches = [r[f"{prefix}__qsketch"] for r in rows]
+    return Sketch(
+        n=sum(int(r[f"{prefix}__qn"]) for r in rows),
+        min=min(r[f"{prefix}__qmin"] for r in rows),
+        max=max(r[f"{prefix}__qmax"] for r in rows),
+        lo=min(q[0] for q in sketches),
+        mid=sketches[0][1] if len(rows) == 1 else None,
+        hi=max(q[2] for q in sketches),
+    )
+
+
+def read_grouped_moments(rows: Sequence, prefix: str) -> Moments:
+    """Combine per-group ``moment_columns`` rows (Chan's parallel formula)."""
+    rows = [r for r in rows if r[f"{prefix}__n"]]
+    if not rows:
+        return Moments(0, None, None, None, None)
+    if len(rows) == 1:
+        return read_moments(rows[0], prefix)
+    n = sum(int(r[f"{prefix}__n"]) for r in rows)
+    mean = sum(int(r[f"{prefix}__n"]) * r[f"{prefix}__mean"] for r in rows) / n
+    m2 = 0.0
+    for r in rows:
+        k, sd, mu = int(r[f"{prefix}__n"]), r[f"{prefix}__sd"], r[f"{prefix}__mean"]
+        m2 += (sd * sd * (k - 1) if sd is not None else 0.0) + k * (mu - mean) ** 2
+    return Moments(
+        n=n,
+        mean=mean,
+        sd=math.sqrt(m2 / (n - 1)) if n > 1 else None,
+        min=min(r[f"{prefix}__min"] for r in rows),
+        max=max(r[f"{prefix}__max"] for r in rows),
+    )
+
+
 def approx_quantile_column(c: str | Column, p: float, relative_error: float = DEFAULT_RELATIVE_ERROR) -> Column:
-    """Sketched ``p``-quantile of the valid values of ``c``, as an aggregate.
+    """Sketched ``p``-quantile of the valid values of ``c``, as one global aggregate.
 
-    The result is a data value whose rank is within ``relative_error * n`` of
-    ``p * n``. It can share a scan with any other aggregate.
+    Fine for inputs of up to a few hundred tasks; ``quantiles`` scales past
+    that by merging sketches per task group.
     """
     return F.percentile_approx(valid_double(c), float(p), _accuracy(relative_error))
 
@@ -131,18 +239,21 @@ def _accuracy(relative_error: float) -> int:
     return int(math.ceil(1.0 / relative_error))
 
 
-def approx_quantile(
-    df: DataFrame, c: str | Column, p: float = 0.95, relative_error: float = DEFAULT_RELATIVE_ERROR
-) -> DataFrame:
-    """One row: ``n`` valid values and their sketched ``p``-quantile ``value``."""
-    return df.agg(
-        F.count(valid_double(c)).alias("n"),
-        approx_quantile_column(c, p, relative_error).alias("value"),
-    )
+# ---------------------------------------------------------------------------
+# Exact and banded quantiles by histogram refinement
 
 
-# ---------------------------------------------------------------------------
-# Exact quantiles by histogram refinement
+@dataclass(frozen=True)
+class Quantiles:
+    """``n`` valid values, their exact ``p``-quantile and a sketched one.
+
+    The sketched value is a data value whose rank lies within
+    ``relative_error * n + 1`` of ``p * n``.
+    """
+
+    n: int
+    exact: float | None
+    approx: float | None
 
 
 def _ordered_key(x: float) -> int:
@@ -156,216 +267,232 @@ def _doubles_between(a: float, b: float) -> int:
     return _ordered_key(b) - _ordered_key(a) + 1
 
 
+def _spread(v: Column) -> Column:
+    """sign(v) * ln(1 + |v|): monotone, and even over many orders of magnitude."""
+    return F.signum(v) * F.log1p(F.abs(v))
+
+
+def _wide(lo: float, hi: float) -> bool:
+    if lo > 0:
+        return hi / lo > 1024.0
+    if hi < 0:
+        return lo / hi > 1024.0
+    return hi - lo > 2.0
+
+
 @dataclass
-class _Search:
-    """The state of the search for one column's order statistics."""
+class _Slot:
+    """A value range of one column holding ranks still to be resolved."""
 
-    name: str
-    n: int
-    targets: list[int]
+    feature: str
     lo: float
     hi: float
-    global_lo: float
-    global_hi: float
-    found: dict[int, float]
+    start: int | None  # rank of the first value in range; None until counted
+    expected: int | None  # values in range, when known
+    targets: list[tuple[int, int]]  # (0-based rank, accepted rank distance)
+    linear: bool = False
     widened: bool = False
 
 
-def _interpolate(n: int, p: float, found: Mapping[int, float]) -> float:
-    h = (n - 1) * p
-    k = int(math.floor(h))
-    frac = h - k
-    if frac > 0 and k + 1 < n:
-        return found[k] + frac * (found[k + 1] - found[k])
-    return found[k]
-
-
-def _bucket_columns(v: Column, s: _Search, buckets: int) -> tuple[Column, Column]:
-    """``(pos, key)``: -1/0/1 for below/inside/above ``[lo, hi]``, and a
-    monotone bucket key for values inside."""
-    lo, hi = s.lo, s.hi
-    inside = (v >= F.lit(lo)) & (v <= F.lit(hi))
-    pos = F.when(v < F.lit(lo), F.lit(-1)).when(v > F.lit(hi), F.lit(1)).otherwise(F.lit(0))
-    if _doubles_between(lo, hi) <= buckets:
-        key = v  # few enough distinct doubles: group by value itself
+def _bucket(v: Column, s: _Slot, buckets: int) -> Column:
+    """A bucket key that never decreases as ``v`` grows within ``[lo, hi]``."""
+    if _doubles_between(s.lo, s.hi) <= buckets:
+        return v  # few enough distinct doubles: one bucket per value
+    if not s.linear and _wide(s.lo, s.hi):
+        g_lo = math.copysign(math.log1p(abs(s.lo)), s.lo)
+        g_hi = math.copysign(math.log1p(abs(s.hi)), s.hi)
+        scale = buckets / (g_hi - g_lo)
+        raw = F.floor((_spread(v) - _spread(F.lit(s.lo))) * F.lit(scale))
     else:
-        half_width = hi * 0.5 - lo * 0.5
-        scale = buckets / half_width if half_width > 0 else math.inf
+        half_width = s.hi * 0.5 - s.lo * 0.5
+        scale = buckets / half_width
         if not math.isfinite(scale):
-            raise ArithmeticError(f"cannot bucket the range [{lo!r}, {hi!r}] of {s.name!r}")
-        raw = F.floor((v * F.lit(0.5) - F.lit(lo * 0.5)) * F.lit(scale)).cast("double")
-        key = F.least(F.greatest(raw, F.lit(0.0)), F.lit(float(buckets - 1)))
-    return pos, F.when(inside, key)
-
-
-def _refine(s: _Search, rows: list) -> None:
-    """Narrow one search with the histogram rows of one pass."""
-    below = sum(r["cnt"] for r in rows if r["pos"] == -1)
-    above = sum(r["cnt"] for r in rows if r["pos"] == 1)
-    inner = sorted((r for r in rows if r["pos"] == 0), key=lambda r: r["key"])
-    within = sum(r["cnt"] for r in inner)
-    if below + within + above != s.n:
-        raise RuntimeError(f"the input of {s.name!r} changed while its quantile was being computed")
-    if any(not below <= t < below + within for t in s.targets):
-        if s.widened:
-            raise RuntimeError(f"target ranks of {s.name!r} fell outside the full value range")
-        s.lo, s.hi, s.widened = s.global_lo, s.global_hi, True
-        return
-    pending: list[int] = []
-    next_range: tuple[float, float] | None = None
-    start = below
-    for r in inner:
+            raise ArithmeticError(f"cannot bucket the range [{s.lo!r}, {s.hi!r}] of {s.feature!r}")
+        raw = F.floor((v * F.lit(0.5) - F.lit(s.lo * 0.5)) * F.lit(scale))
+    return F.least(F.greatest(raw.cast("double"), F.lit(0.0)), F.lit(float(buckets - 1)))
+
+
+def _refine(s: _Slot, rows: list, n: int, bounds: tuple[float, float], found: dict) -> list[_Slot]:
+    """Resolve what one histogram settles for a slot; return follow-up slots."""
+    if s.start is None:
+        below = sum(r["cnt"] for r in rows if r["pos"] == -1)
+        above = sum(r["cnt"] for r in rows if r["pos"] == 1)
+        inner = [r for r in rows if r["pos"] == 0]
+        within = sum(r["cnt"] for r in inner)
+        if below + within + above != n:
+            raise RuntimeError(f"the input of {s.feature!r} changed while its quantile was computed")
+        if any(not below <= rank < below + within for rank, _ in s.targets):
+            if s.widened:
+                raise RuntimeError(f"ranks of {s.feature!r} fell outside its full value range")
+            return [_Slot(s.feature, bounds[0], bounds[1], None, None, s.targets, widened=True)]
+        start = below
+    else:
+        inner = rows
+        if sum(r["cnt"] for r in inner) != s.expected:
+            raise RuntimeError(f"the input of {s.feature!r} changed while its quantile was computed")
+        start = s.start
+    pending: dict[tuple, list[tuple[int, int]]] = {}
+    for r in sorted(inner, key=lambda r: r["bucket"]):
         cnt, mn, mx = r["cnt"], r["mn"], r["mx"]
-        for t in s.targets:
-            if start <= t < start + cnt:
-                if t == start or mn == mx:
-                    s.found[t] = mn
-                elif t == start + cnt - 1:
-                    s.found[t] = mx
+        for rank, tol in s.targets:
+            if start <= rank < start + cnt:
+                if mn == mx or rank - start <= tol:
+                    found[(s.feature, rank, tol)] = mn
+                elif start + cnt - 1 - rank <= tol:
+                    found[(s.feature, rank, tol)] = mx
                 else:
-                    pending.append(t)
-                    if next_range not in (None, (mn, mx)):
-                        raise AssertionError("adjacent ranks cannot need two ranges")
-                    next_range = (mn, mx)
+                    pending.setdefault((mn, mx, start, cnt), []).append((rank, tol))
         start += cnt
-    s.targets = pending
-    if next_range is not None:
-        s.lo, s.hi = next_range
+    follow = []
+    for (mn, mx, first, cnt), targets in pending.items():
+        stuck = (mn, mx) == (s.lo, s.hi)
+        follow.append(_Slot(s.feature, mn, mx, first, cnt, targets, linear=stuck or s.linear))
+    return follow
+
+
+def _resolve(values: DataFrame, slots: list[_Slot], counts: dict, bounds: dict, buckets: int, multi: bool) -> dict:
+    found: dict = {}
+    v, feature = F.col("value"), F.col("feature")
+    while slots:
+        slot_expr = pos_expr = bucket_expr = None
+        for i, s in enumerate(slots):
+            same = (feature == F.lit(s.feature)) if multi else F.lit(True)
+            inside = (v >= F.lit(s.lo)) & (v <= F.lit(s.hi))
+            if s.start is None:
+                cond = same
+                pos = F.when(v < F.lit(s.lo), F.lit(-1)).when(v > F.lit(s.hi), F.lit(1)).otherwise(F.lit(0))
+                b = F.when(inside, _bucket(v, s, buckets))
+            else:
+                cond = same & inside
+                pos, b = F.lit(0), _bucket(v, s, buckets)
+            if slot_expr is None:
+                slot_expr, pos_expr, bucket_expr = F.when(cond, F.lit(i)), F.when(cond, pos), F.when(cond, b)
+            else:
+                slot_expr = slot_expr.when(cond, F.lit(i))
+                pos_expr = pos_expr.when(cond, pos)
+                bucket_expr = bucket_expr.when(cond, b)
+        hist = (
+            values.select(slot_expr.alias("slot"), pos_expr.alias("pos"), bucket_expr.alias("bucket"), v)
+            .where(F.col("slot").isNotNull())
+            .groupBy("slot", "pos", "bucket")
+            .agg(F.count(F.lit(1)).alias("cnt"), F.min("value").alias("mn"), F.max("value").alias("mx"))
+            .collect()
+        )
+        by_slot: dict[int, list] = {i: [] for i in range(len(slots))}
+        for r in hist:
+            by_slot[r["slot"]].append(r)
+        slots = [
+            follow
+            for i, s in enumerate(slots)
+            for follow in _refine(s, by_slot[i], counts[s.feature], bounds[s.feature], found)
+        ]
+    return found
+
+
+def _long_values(df: DataFrame, named: Mapping[str, str | Column]) -> tuple[DataFrame, bool]:
+    """``(feature, value)`` rows of the valid values of every named column."""
+    if len(named) == 1:
+        (name, expr), = named.items()
+        values = df.select(F.lit(name).alias("feature"), valid_double(expr).alias("value"))
+        multi = False
+    else:
+        values = df.select(
+            F.inline(
+                F.array(*[F.struct(F.lit(n).alias("feature"), valid_double(e).alias("value")) for n, e in named.items()])
+            )
+        )
+        multi = True
+    return values.where(F.col("value").isNotNull()), multi
 
 
-def exact_quantiles(
+def quantiles(
     df: DataFrame,
     columns: Mapping[str, str | Column] | Sequence[str],
     p: float = 0.95,
     *,
+    exact: bool = True,
+    approx: bool = False,
     relative_error: float = DEFAULT_RELATIVE_ERROR,
     buckets: int = DEFAULT_BUCKETS,
-    sketches: Mapping[str, tuple[int, float | None, float | None, float | None, float | None]] | None = None,
-) -> dict[str, tuple[int, float | None]]:
-    """Exact, linearly interpolated ``p``-quantiles of several columns.
-
-    Returns ``{name: (n, value)}`` where ``n`` counts the valid (non-null,
-    non-NaN) values and ``value`` interpolates at zero-based position
-    ``(n - 1) * p`` of their sorted order; None when ``n == 0``.
-
-    ``sketches`` may carry ``(n, min, max, bracket_lo, bracket_hi)`` per column
-    from an aggregate the caller already ran (see ``quantile_sketch_columns``);
-    otherwise one extra pass computes them. Memory stays bounded by
-    ``buckets`` rows per column whatever the number of distinct values.
+    sketches: Mapping[str, Sketch] | None = None,
+) -> dict[str, Quantiles]:
+    """Exact and/or sketched ``p``-quantiles of several columns.
+
+    The exact value interpolates linearly at zero-based position
+    ``(n - 1) * p`` of the sorted valid (non-null, non-NaN) values; the
+    sketched one is a data value whose rank is within
+    ``relative_error * n + 1`` of ``p * n``. Both are None when ``n == 0``.
+
+    ``sketches`` may carry the result of a sketch pass the caller already
+    ran (``quantile_sketch_columns`` read with ``read_sketch``); otherwise one
+    pass computes them, merged per group of tasks. Each further pass groups
+    the values inside the current ranges into at most ``buckets`` buckets per
+    range, so memory in every task and on the driver stays bounded.
     """
     if not 0.0 <= p <= 1.0:
         raise ValueError(f"p must lie in [0, 1], got {p}")
     named = dict(columns) if isinstance(columns, Mapping) else {c: c for c in columns}
-    names = list(named)
-    if len(names) == 1:
-        name = names[0]
-        values = df.select(F.lit(name).alias("feature"), valid_double(named[name]).alias("value"))
-    else:
-        values = df.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit(n).alias("feature"), valid_double(e).alias("value"))
-                        for n, e in named.items()
-                    ]
-                )
-            )
-        )
-    values = values.where(F.col("value").isNotNull())
-
+    values, multi = _long_values(df, named)
     if sketches is None:
-        sketches = quantile_sketches(values, names, p, relative_error)
-
-    result: dict[str, tuple[int, float | None]] = {}
-    searches: list[_Search] = []
-    for name in names:
-        n, mn, mx, blo, bhi = sketches[name]
-        if n == 0:
-            result[name] = (0, None)
-            continue
-        h = (n - 1) * p
-        k = int(math.floor(h))
-        targets = [k] + ([k + 1] if h - k > 0 and k + 1 < n else [])
-        lo, hi = (blo, bhi) if blo is not None and bhi is not None else (mn, mx)
-        searches.append(_Search(name, n, targets, lo, hi, mn, mx, {}))
-
-    while True:
-        active = [s for s in searches if s.targets]
-        if not active:
-            break
-        pos_cases = key_cases = None
-        v = F.col("value")
-        feature = F.col("feature")
-        for s in active:
-            pos, key = _bucket_columns(v, s, buckets)
-            if len(active) == 1:
-                pos_cases, key_cases = pos, key
-            elif pos_cases is None:
-                pos_cases, key_cases = F.when(feature == s.name, pos), F.when(feature == s.name, key)
-            else:
-                pos_cases = pos_cases.when(feature == s.name, pos)
-                key_cases = key_cases.when(feature == s.name, key)
-        scope = values
-        if len(active) < len(names):
-            scope = scope.where(feature.isin([s.name for s in active]))
-        hist = (
-            scope.select("feature", "value", pos_cases.alias("pos"), key_cases.alias("key"))
-            .groupBy("feature", "pos", "key")
-            .agg(F.count(F.lit(1)).alias("cnt"), F.min("value").alias("mn"), F.max("value").alias("mx"))
+        groups = sketch_groups(df)
+        rows = (
+            values.groupBy("feature", task_group(groups).alias("group"))
+            .agg(*quantile_sketch_columns("s", F.col("value"), p, relative_error))
             .collect()
         )
-        by_name: dict[str, list] = {s.name: [] for s in active}
-        for r in hist:
-            by_name[r["feature"]].append(r)
-        for s in active:
-            _refine(s, by_name[s.name])
-
-    for s in searches:
-        result[s.name] = (s.n, _interpolate(s.n, p, s.found))
+        sketches = {name: read_sketch([r for r in rows if r["feature"] == name], "s") for name in named}
+    slots, counts, bounds, plans = [], {}, {}, {}
+    for name in named:
+        sk = sketches[name]
+        if sk.n == 0:
+            continue
+        targets: list[tuple[int, int]] = []
+        h = (sk.n - 1) * p
+        k = int(math.floor(h))
+        if exact:
+            targets.append((k, 0))
+            if h - k > 0 and k + 1 < sk.n:
+                targets.append((k + 1, 0))
+        band = None
+        if approx and sk.mid is None:
+            band = (min(max(math.ceil(p * sk.n) - 1, 0), sk.n - 1), int(math.floor(relative_error * sk.n)))
+            targets.append(band)
+        plans[name] = (h, k, band)
+        counts[name], bounds[name] = sk.n, (sk.min, sk.max)
+        if targets:
+            lo, hi = (sk.lo, sk.hi) if sk.lo is not None else (sk.min, sk.max)
+            slots.append(_Slot(name, lo, hi, None, None, sorted(set(targets))))
+    found = _resolve(values, slots, counts, bounds, buckets, multi) if slots else {}
+    result = {}
+    for name in named:
+        sk = sketches[name]
+        if sk.n == 0:
+            result[name] = Quantiles(0, None, None)
+            continue
+        h, k, band = plans[name]
+        value = None
+        if exact:
+            x_k = found[(name, k, 0)]
+            value = x_k + (h - k) * (found[(name, k + 1, 0)] - x_k) if h - k > 0 and k + 1 < sk.n else x_k
+        sketched = None
+        if approx:
+            sketched = sk.mid if band is None else found[(name, band[0], band[1])]
+        result[name] = Quantiles(sk.n, value, sketched)
     return result
 
 
-def quantile_sketch_columns(
-    prefix: str, c: str | Column, p: float, relative_error: float = DEFAULT_RELATIVE_ERROR
-) -> list[Column]:
-    """Aggregate columns that bracket the ``p``-quantile of ``c``.
-
-    Embed them in any global ``agg`` and pass ``read_quantile_sketch`` of the
-    result to ``exact_quantiles``; the same sketch also gives the approximate
-    ``p``-quantile.
-    """
-    x = valid_double(c)
-    margin = 2.0 * relative_error
-    probs = [max(0.0, p - margin), float(p), min(1.0, p + margin)]
-    return [
-        F.count(x).alias(f"{prefix}__qn"),
-        F.min(x).alias(f"{prefix}__qmin"),
-        F.max(x).alias(f"{prefix}__qmax"),
-        F.percentile_approx(x, probs, _accuracy(relative_error)).alias(f"{prefix}__qsketch"),
-    ]
-
-
-def read_quantile_sketch(row, prefix: str) -> tuple[int, float | None, float | None, float | None, float | None]:
-    """``(n, min, max, bracket_lo, bracket_hi)`` from ``quantile_sketch_columns``."""
-    sketch = row[f"{prefix}__qsketch"]
-    lo, hi = (sketch[0], sketch[2]) if sketch else (None, None)
-    return int(row[f"{prefix}__qn"]), row[f"{prefix}__qmin"], row[f"{prefix}__qmax"], lo, hi
-
-
-def read_approx_quantile(row, prefix: str) -> float | None:
-    """The sketched ``p``-quantile itself from ``quantile_sketch_columns``."""
-    sketch = row[f"{prefix}__qsketch"]
-    return sketch[1] if sketch else None
-
-
-def quantile_sketches(
-    values: DataFrame, names: Sequence[str], p: float, relative_error: float
-) -> dict[str, tuple[int, float | None, float | None, float | None, float | None]]:
-    """Sketch pass over a long ``(feature, value)`` table of valid values."""
-    aggs = quantile_sketch_columns("s", F.col("value"), p, relative_error)
-    rows = values.groupBy("feature").agg(*aggs).collect()
-    found = {r["feature"]: read_quantile_sketch(r, "s") for r in rows}
-    return {name: found.get(name, (0, None, None, None, None)) for name in names}
+def exact_quantiles(
+    df: DataFrame,
+    columns: Mapping[str, str | Column] | Sequence[str],
+    p: float = 0.95,
+    *,
+    relative_error: float = DEFAULT_RELATIVE_ERROR,
+    buckets: int = DEFAULT_BUCKETS,
+    sketches: Mapping[str, Sketch] | None = None,
+) -> dict[str, tuple[int, float | None]]:
+    """``{name: (n, exact p-quantile)}``; see ``quantiles``."""
+    got = quantiles(df, columns, p, relative_error=relative_error, buckets=buckets, sketches=sketches)
+    return {name: (q.n, q.exact) for name, q in got.items()}
 
 
 # ---------------------------------------------------------------------------

@@ -135,11 +135,12 @@ def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
 def fit(df: DataFrame, spec: FeatureSpec = DISTRIBUTED_SPEC, *, both_thresholds: bool = False) -> FeatureStats:
     """Fit the statistics of ``spec`` on ``df``.
 
-    One global aggregate computes the row count, the amount moments and a
-    quantile sketch. The exact threshold adds histogram passes over the
-    amount column only (usually one), a discovered vocabulary one distinct
-    over the category column. ``both_thresholds`` fits the exact and the
-    sketched threshold together.
+    One aggregate computes the row count, the amount moments and a quantile
+    sketch; above a few hundred input tasks it runs per group of tasks so no
+    single task merges every partial sketch. The exact threshold (and the
+    sketched one, when grouped) adds histogram passes over the amount column
+    only, usually one. A discovered vocabulary adds one distinct over the
+    category column, run alongside. ``both_thresholds`` fits both thresholds.
     """
     require_columns(df, spec.required)
     with ThreadPoolExecutor(max_workers=1) as pool:
@@ -156,24 +157,32 @@ def fit(df: DataFrame, spec: FeatureSpec = DISTRIBUTED_SPEC, *, both_thresholds:
 
 
 def _fit_amount(df: DataFrame, spec: FeatureSpec, both_thresholds: bool) -> FeatureStats:
+    groups = stats.sketch_groups(df)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     aggs += stats.moment_columns("amt", spec.amount)
     aggs += stats.quantile_sketch_columns("amt", spec.amount, spec.quantile, spec.relative_error)
-    row = df.agg(*aggs).first()
-    m = stats.read_moments(row, "amt")
-    approx = stats.read_approx_quantile(row, "amt")
-    exact = None
-    if spec.threshold == "exact" or both_thresholds:
-        sketch = stats.read_quantile_sketch(row, "amt")
-        exact = stats.exact_quantiles(
+    if groups == 1:
+        rows = [df.agg(*aggs).first()]
+    else:
+        rows = df.groupBy(stats.task_group(groups).alias("task_group")).agg(*aggs).collect()
+    m = stats.read_grouped_moments(rows, "amt")
+    sketch = stats.read_sketch(rows, "amt")
+    want_exact = spec.threshold == "exact" or both_thresholds
+    want_approx = spec.threshold == "approx" or both_thresholds
+    exact, approx = None, sketch.mid
+    if sketch.n and (want_exact or (want_approx and sketch.mid is None)):
+        q = stats.quantiles(
             df,
             {"amount": F.col(spec.amount)},
             spec.quantile,
+            exact=want_exact,
+            approx=want_approx,
             relative_error=spec.relative_error,
             sketches={"amount": sketch},
-        )["amount"][1]
+        )["amount"]
+        exact, approx = q.exact, (q.approx if want_approx else approx)
     return FeatureStats(
-        n_rows=int(row["n_rows"]),
+        n_rows=sum(int(r["n_rows"]) for r in rows),
         n_amounts=m.n,
         mean=m.mean,
         sd=m.sd,

@@ -196,7 +196,7 @@ def feature_high_value_approx(spark: SparkSession, folder: str) -> DataFrame:
     Invalid amounts get NULL.
     """
     t = txns(spark, folder)
-    threshold = t.agg(stats.approx_quantile_column("amount", 0.95, 0.001).alias("t")).first()["t"]
+    threshold = stats.quantiles(t, ["amount"], 0.95, exact=False, approx=True, relative_error=0.001)["amount"].approx
     return t.select("transaction_id", "amount", above("amount", threshold).alias("high_value_flag"))
 
 

@@ -92,3 +92,30 @@ def test_vocabulary_limit(spark):
     df = spark.range(0, 50).select(F.col("id").cast("string").alias("c"))
     with pytest.raises(stats.VocabularyTooLargeError, match="50 distinct values.*limit of 10"):
         stats.vocabulary(df, "c", max_categories=10)
+
+
+@pytest.mark.parametrize("fan_in", [1, 2])
+def test_grouped_sketches_keep_both_thresholds_right(spark, monkeypatch, fan_in):
+    from spark_features import FeatureSpec, fit
+
+    monkeypatch.setattr(stats, "SKETCH_FAN_IN", fan_in)
+    rng = np.random.default_rng(5)
+    amounts = np.round(rng.exponential(50, size=20000), 2)
+    amounts[:50] = np.nan
+    rows = [(i, float(a), "food", 3, 1) for i, a in enumerate(amounts)]
+    df = spark.createDataFrame(rows, "transaction_id long, amount double, category string, tenure_days long, num_past_txns long")
+    df = df.repartition(8)
+    assert stats.sketch_groups(df) == 8 // fan_in
+    fitted = fit(df, FeatureSpec(threshold="exact"), both_thresholds=True)
+    valid = np.sort(amounts[~np.isnan(amounts)])
+    assert fitted.n_rows == 20000 and fitted.n_amounts == len(valid)
+    assert fitted.mean == pytest.approx(valid.mean(), rel=1e-12)
+    assert fitted.sd == pytest.approx(valid.std(ddof=1), rel=1e-12)
+    assert fitted.p95_exact == brute_quantile(list(valid), 0.95)
+    t = fitted.p95_approx
+    lo = int(np.searchsorted(valid, t, side="left")) + 1
+    hi = int(np.searchsorted(valid, t, side="right"))
+    assert lo <= hi and min(abs(r - 0.95 * len(valid)) for r in range(lo, hi + 1)) <= 0.001 * len(valid) + 1
+    approx_only = stats.quantiles(df, ["amount"], 0.95, exact=False, approx=True)["amount"]
+    assert approx_only.n == len(valid) and approx_only.exact is None
+    assert approx_only.approx in set(valid)
