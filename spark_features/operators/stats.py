@@ -1,18 +1,19 @@
 """Table-wide statistics: counts, moments, quantiles and vocabularies.
 
-All of them are global aggregates. Spark evaluates each as a partial
-aggregate inside every task followed by a tiny final merge, so no input row
-is shuffled, a hot key cannot overload one task, and only a few scalars
-reach the driver.
-
-The exact quantile is the one statistic that cannot be computed in bounded
-memory in one pass. ``exact_quantiles`` finds it by histogram refinement:
-a sketch brackets the target ranks, then each further pass counts the values
-below the bracket and groups the values inside it into at most ``buckets``
-equal-width buckets, keeping only the bucket that holds the target. Every
-pass sends at most ``buckets + 2`` small rows per column to the driver, and
-each pass narrows the range by a factor of ``buckets``, so a handful of
-passes find the exact order statistics among any number of distinct doubles.
+All of them are aggregates whose partial results are computed inside every
+task, so no input row is shuffled, a hot key cannot overload one task, and
+only a few scalars reach the driver.
+
+Quantiles need more care at scale. A quantile sketch is merged per group of
+at most ``SKETCH_FAN_IN`` tasks rather than in one final task, and the
+groups' quantiles bracket the quantile of the whole input. ``quantiles``
+then refines that bracket with exact histograms: each pass counts the values
+below the current range and groups those inside it into at most ``buckets``
+buckets (log-spaced over wide ranges, equal-width or one per value over
+narrow ones), keeping only the buckets that hold the target ranks. Every
+pass sends at most ``buckets`` small rows per task and range, each narrows
+the range by up to ``buckets`` times, and every count is exact, so the
+result never depends on the sketch being right.
 """
 
 from __future__ import annotations
@@ -48,10 +49,6 @@ class Moments:
     max: float | None
 
 
-def _expr(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def row_count(df: DataFrame) -> DataFrame:
     """One row, ``row_count``: every row counted, nulls and repeats included."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))
