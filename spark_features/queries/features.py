@@ -38,11 +38,13 @@ LATE_COLUMNS = (
 )
 
 
-def _features_sql(source: str, stats_source: str, columns: str, *, flag_zero: bool = False) -> str:
+def _features_sql(
+    source: str, stats_source: str, columns: str, *, flag_zero: bool = False, indicators: bool = True
+) -> str:
     flag = "COALESCE(CAST(va > s.t AS INTEGER), 0)" if flag_zero else "CAST(va > s.t AS INTEGER)"
-    indicators = ",\n       ".join(
-        f"CAST(category = '{c}' AS INTEGER) AS cat_{c}" for c in DEFAULT_CATEGORIES
-    )
+    one_hot = "".join(
+        f",\n       CAST(category = '{c}' AS INTEGER) AS cat_{c}" for c in DEFAULT_CATEGORIES
+    ) if indicators else ""
     return f"""
 WITH v AS (SELECT *, CASE WHEN isfinite(amount) OR isinf(amount) THEN amount END AS va FROM {source}),
 fit AS (SELECT CASE WHEN isfinite(amount) OR isinf(amount) THEN amount END AS va FROM {stats_source}),
@@ -52,8 +54,7 @@ SELECT {columns},
        (va - s.m) / NULLIF(s.sd, 0) AS amount_zscore,
        va / NULLIF(tenure_days + 1, 0) AS amount_per_tenure,
        {flag} AS high_value_flag,
-       num_past_txns / NULLIF(tenure_days + 1, 0) AS txn_velocity,
-       {indicators}
+       num_past_txns / NULLIF(tenure_days + 1, 0) AS txn_velocity{one_hot}
 FROM v, s
 """
 
@@ -148,6 +149,10 @@ FROM v, s
 # The feature table with the exact threshold and the fixed vocabulary.
 FEATURE_TABLE_EXACT_SQL = _features_sql("txns", "txns", TXN_COLUMNS)
 
+# The numeric features of the discovered-vocabulary table, whose flag is 0 for
+# invalid amounts; its map column is checked separately.
+DISCOVERED_TABLE_NUMERIC_SQL = _features_sql("txns", "txns", TXN_COLUMNS, flag_zero=True, indicators=False)
+
 
 def feature_log1p(spark: SparkSession, folder: str) -> DataFrame:
     """``amount_log = ln(1 + amount)`` for every transaction; NULL at or below -1."""

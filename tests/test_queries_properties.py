@@ -144,3 +144,19 @@ def test_synthetic_draws(spark, sf_medium):
     assert (abs(c - n / 5) < 4 * se).all()
     w = synthetic.synth_weighted_choice(spark, sf_medium).toPandas()["value"]
     assert set(w.unique()) <= {0, 1} and abs(w.mean() - 0.15) < 4 * math.sqrt(0.15 * 0.85 / n)
+
+
+@pytest.mark.parametrize("query", [features.feature_table_discovered, storage.features_job_exact], ids=["table", "job"])
+def test_discovered_table_against_sql_and_brute_force(spark, folder, query):
+    from tests.helpers import frames_differ
+
+    out = query(spark, folder).toPandas()
+    want = duck(folder).sql(features.DISCOVERED_TABLE_NUMERIC_SQL).df()
+    assert frames_differ(out.drop(columns=["category_flags"]), want) is None
+    cats = duck(folder).sql("SELECT transaction_id, ingest_ts, amount, category FROM txns").df()
+    vocab = sorted(c for c in cats["category"].dropna().unique())
+    expected = sorted(
+        tuple(int(c == v) if c is not None else 0 for v in vocab) for c in cats["category"].where(cats["category"].notna(), None)
+    )
+    got = sorted(tuple(m[v] for v in vocab) for m in out["category_flags"])
+    assert got == expected
