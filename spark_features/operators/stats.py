@@ -146,13 +146,15 @@ class Sketch:
 
 
 def sketch_groups(df: DataFrame, fan_in: int | None = None) -> int:
-    """How many groups of at most ``fan_in`` input tasks merge their sketches.
+    """How many task groups merge quantile sketches, one per ``fan_in`` input files.
 
     A global sketch aggregate merges one partial sketch per task in a single
-    final task; grouping tasks keeps each final merge at ``fan_in`` sketches
-    and spreads the merges over the cluster.
+    final task; grouping the tasks spreads those merges over the cluster.
+    The input file count stands in for the task count because it needs no
+    job (the partition count of a plan with an exchange would run that
+    exchange). Results never depend on the grouping, only the merge load.
     """
-    return max(1, math.ceil(df.rdd.getNumPartitions() / (fan_in or SKETCH_FAN_IN)))
+    return max(1, math.ceil(len(df.inputFiles()) / (fan_in or SKETCH_FAN_IN)))
 
 
 def task_group(groups: int) -> Column:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tempfile
 
 import numpy as np
 import pytest
@@ -104,8 +105,11 @@ def test_grouped_sketches_keep_both_thresholds_right(spark, monkeypatch, fan_in)
     amounts[:50] = np.nan
     rows = [(i, float(a), "food", 3, 1) for i, a in enumerate(amounts)]
     df = spark.createDataFrame(rows, "transaction_id long, amount double, category string, tenure_days long, num_past_txns long")
-    df = df.repartition(8)
+    path = tempfile.mkdtemp(prefix="grouped-sketch-") + "/in"
+    df.repartition(8).write.parquet(path)
+    df = spark.read.parquet(path)
     assert stats.sketch_groups(df) == 8 // fan_in
+    assert df.rdd.getNumPartitions() > 1  # several sketches, so the band comes from refinement
     fitted = fit(df, FeatureSpec(threshold="exact"), both_thresholds=True)
     valid = np.sort(amounts[~np.isnan(amounts)])
     assert fitted.n_rows == 20000 and fitted.n_amounts == len(valid)
