@@ -123,3 +123,23 @@ def test_grouped_sketches_keep_both_thresholds_right(spark, monkeypatch, fan_in)
     approx_only = stats.quantiles(df, ["amount"], 0.95, exact=False, approx=True)["amount"]
     assert approx_only.n == len(valid) and approx_only.exact is None
     assert approx_only.approx in set(valid)
+
+
+def test_exact_quantile_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    doubles = st.one_of(
+        st.floats(allow_nan=False, allow_infinity=False, width=64),
+        st.sampled_from([0.0, -0.0, 1.0, 1.0, 2.5, -7.0]),
+        st.none(),
+    )
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(values=st.lists(doubles, min_size=0, max_size=60), p=st.sampled_from([0.0, 0.3, 0.95, 1.0]), buckets=st.sampled_from([2, 5, 64]))
+    def check(values, p, buckets):
+        n, got = stats.exact_quantiles(frame(spark, values), ["x"], p, buckets=buckets)["x"]
+        assert n == len([v for v in values if v is not None])
+        assert got == brute_quantile(values, p)
+
+    check()
