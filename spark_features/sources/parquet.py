@@ -105,10 +105,12 @@ def write_table(
     """Write ``df`` as Parquet to the folder ``path``.
 
     ``mode="overwrite"`` replaces whatever the folder held; missing parent
-    folders are created. ``num_files`` spreads the rows round-robin over
-    exactly that many partitions first, so the folder holds that many data
-    files whenever every partition receives rows; otherwise the existing
-    partitioning is kept and no shuffle is added. No index column is added.
+    folders are created. ``num_files=1`` merges all partitions into one
+    writer without a shuffle; a larger ``num_files`` spreads the rows
+    round-robin over exactly that many partitions, so the folder holds that
+    many data files whenever every partition receives rows. Without it the
+    existing partitioning is kept and no shuffle is added. No index column is
+    added.
 
     The output path is checked against ``inputs`` or, when not given, the
     files ``df`` reads and the folders holding them, before anything is
@@ -120,7 +122,11 @@ def write_table(
         files = df.inputFiles()
         inputs = set(files) | {posixpath.dirname(f) for f in files}
     check_output_path(path, inputs)
-    if num_files is not None:
+    if num_files == 1:
+        # One writer does all the work either way; merging partitions avoids
+        # shuffling every row to it first.
+        df = df.coalesce(1)
+    elif num_files is not None:
         df = df.repartition(num_files)
     df.write.mode(mode).option("compression", compression).parquet(path)
 
