@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,9 +146,10 @@ def fit(df: DataFrame, spec: FeatureSpec = DISTRIBUTED_SPEC, *, both_thresholds:
     require_columns(df, spec.required)
     with ThreadPoolExecutor(max_workers=1) as pool:
         # The vocabulary scan is independent of the amount passes; run it
-        # alongside them so the two jobs share the cluster.
+        # alongside them so the two jobs share the cluster. The thread keeps
+        # the caller's job group and scheduler pool.
         vocab_job = (
-            pool.submit(stats.vocabulary, df, spec.category, spec.max_categories)
+            pool.submit(inheritable_thread_target(stats.vocabulary), df, spec.category, spec.max_categories)
             if spec.categories is None
             else None
         )
