@@ -149,7 +149,7 @@ def fit(df: DataFrame, spec: FeatureSpec = DISTRIBUTED_SPEC, *, both_thresholds:
         # alongside them so the two jobs share the cluster. The thread keeps
         # the caller's job group and scheduler pool.
         vocab_job = (
-            pool.submit(inheritable_thread_target(stats.vocabulary), df, spec.category, spec.max_categories)
+            pool.submit(inheritable_thread_target(df.sparkSession)(stats.vocabulary), df, spec.category, spec.max_categories)
             if spec.categories is None
             else None
         )
