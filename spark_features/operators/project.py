@@ -15,6 +15,11 @@ from spark_features.functions.columns import indicator, indicator_map, zscore
 from spark_features.operators import stats
 
 
+def column(name: str) -> Column:
+    """A column reference that takes ``name`` literally, dots and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def check_indicator_names(names: Sequence[str]) -> None:
     """Refuse indicator names that Spark would resolve to the same column."""
     seen: dict[str, str] = {}
@@ -43,7 +48,7 @@ def append_columns(df: DataFrame, new: Sequence[tuple[str, Column]], drop: Seque
             name, col = replaced.pop(key)
             out.append(col.alias(name))
         else:
-            out.append(F.col(f"`{c}`"))
+            out.append(column(c))
     out.extend(col.alias(name) for name, col in new if name.lower() in replaced)
     return df.select(*out)
 
@@ -97,4 +102,4 @@ def standardize(
     new = [(f"{c}{suffix}", zscore(c, fitted[c].mean, fitted[c].sd)) for c in columns]
     if keep is None:
         return append_columns(df, new)
-    return df.select(*[F.col(f"`{k}`") for k in keep], *[col.alias(name) for name, col in new])
+    return df.select(*[column(k) for k in keep], *[col.alias(name) for name, col in new])

@@ -183,3 +183,10 @@ def test_feature_replaces_same_named_column(spark):
     out = build_features(df, EXACT_SPEC)
     assert [c.lower() for c in out.columns].count("amount_log") == 1
     assert dict(out.dtypes)["amount_log"] == "double"
+
+
+def test_awkward_names_and_values_pass_through(spark):
+    df = spark.createDataFrame(GOLDEN, SCHEMA).withColumn("odd.name`x", F.lit(1))
+    out = build_features(df, FeatureSpec(threshold="exact", categories=("food", "a.b", "x`y")))
+    assert "odd.name`x" in out.columns and "cat_a.b" in out.columns and "cat_x`y" in out.columns
+    assert out.count() == 5
