@@ -297,6 +297,10 @@ def _bucket(v: Column, s: _Slot, buckets: int) -> Column:
     """A bucket key that never decreases as ``v`` grows within ``[lo, hi]``."""
     if _doubles_between(s.lo, s.hi) <= buckets:
         return v  # few enough distinct doubles: one bucket per value
+    if math.isinf(s.lo) or math.isinf(s.hi):
+        # Split off the infinities; the finite values get a finite range next.
+        inf = float("inf")
+        return F.when(v == F.lit(-inf), F.lit(0.0)).when(v == F.lit(inf), F.lit(2.0)).otherwise(F.lit(1.0))
     if not s.linear and _wide(s.lo, s.hi):
         g_lo = math.copysign(math.log1p(abs(s.lo)), s.lo)
         g_hi = math.copysign(math.log1p(abs(s.hi)), s.hi)
@@ -345,6 +349,8 @@ def _refine(s: _Slot, rows: list, n: int, bounds: tuple[float, float], found: di
     follow = []
     for (mn, mx, first, cnt), targets in pending.items():
         stuck = (mn, mx) == (s.lo, s.hi)
+        if stuck and s.linear:
+            raise ArithmeticError(f"cannot narrow the range [{mn!r}, {mx!r}] of {s.feature!r}")
         follow.append(_Slot(s.feature, mn, mx, first, cnt, targets, linear=stuck or s.linear))
     return follow
 

@@ -143,3 +143,13 @@ def test_exact_quantile_property(spark):
         assert got == brute_quantile(values, p)
 
     check()
+
+
+def test_exact_quantile_with_infinities(spark):
+    values = [float("-inf"), -3.0, 0.5, 2.0, 2.0, 7.5, 1e200, float("inf"), float("inf")]
+    for p in (0.0, 0.1, 0.5, 0.8, 0.95, 1.0):
+        for buckets in (2, 4096):
+            n, got = stats.exact_quantiles(frame(spark, values), ["x"], p, buckets=buckets)["x"]
+            want = brute_quantile(values, p)
+            assert n == len(values)
+            assert got == want or (math.isnan(got) and math.isnan(want))
