@@ -1,9 +1,10 @@
 """Parquet-to-Parquet feature jobs and their run summaries.
 
-A job reads its input twice at most: one aggregate pass (plus a narrow
-histogram pass for an exact threshold, a distinct over the category column
-for a discovered vocabulary) and the pass that writes the features. No row
-is shuffled unless the caller asks for a rebalance or a fixed file count.
+A job scans its input once for its statistics and once for the write. An
+exact threshold adds a histogram pass over the amount column alone, and a
+discovered vocabulary a distinct over the category column alone, run
+alongside. No row is shuffled unless the caller asks for a rebalance or
+for several output files.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def write_with_summary(
     compression: str = "snappy",
 ) -> RunSummary:
     """Write ``df`` and count its rows as they are written, without a second pass."""
-    observation = Observation("feature_write")
+    observation = Observation()
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     write_table(observed, output_path, num_files=num_files, compression=compression, inputs=inputs)
     rows = int(observation.get["rows"])
