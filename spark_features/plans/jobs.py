@@ -9,8 +9,10 @@ for several output files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,9 +112,14 @@ def run_both(
     spark: SparkSession, input_path: str, output_root: str, *, glob: str = "*.parquet"
 ) -> dict[str, RunSummary]:
     """Both jobs on one input, writing ``<output_root>/single_file`` and
-    ``<output_root>/distributed``."""
+    ``<output_root>/distributed``.
+
+    The jobs are independent, so they run side by side from two driver
+    threads and share the cluster.
+    """
     root = output_root.rstrip("/")
-    return {
-        "single_file": run_single_file(spark, input_path, f"{root}/single_file", glob=glob),
-        "distributed": run_distributed(spark, input_path, f"{root}/distributed", glob=glob),
-    }
+    in_thread = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        single = pool.submit(in_thread(run_single_file), spark, input_path, f"{root}/single_file", glob=glob)
+        distributed = pool.submit(in_thread(run_distributed), spark, input_path, f"{root}/distributed", glob=glob)
+        return {"single_file": single.result(), "distributed": distributed.result()}
