@@ -190,3 +190,10 @@ def test_awkward_names_and_values_pass_through(spark):
     out = build_features(df, FeatureSpec(threshold="exact", categories=("food", "a.b", "x`y")))
     assert "odd.name`x" in out.columns and "cat_a.b" in out.columns and "cat_x`y" in out.columns
     assert out.count() == 5
+
+
+def test_all_categories_null_gives_empty_maps(spark):
+    df = spark.createDataFrame([(1, 1.0, None, 1, 1), (2, 2.0, None, 1, 1)], SCHEMA)
+    out = build_features(df, DISCOVERED_SPEC)
+    assert dict(out.dtypes)["category_flags"] == "map<string,int>"
+    assert [r["category_flags"] for r in out.collect()] == [{}, {}]
