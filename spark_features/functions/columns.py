@@ -1,8 +1,9 @@
 """Column expressions for transaction features.
 
 Every function here returns a ``Column`` built from Spark's own functions, so
-features are evaluated inside whole-stage code generation with no Python in
-the row path. Statistics fitted on the driver enter as literals.
+features run in the JVM with no Python in the row path, inside whole-stage
+code generation except the indicator map, whose higher-order function Spark
+evaluates directly. Statistics fitted on the driver enter as literals.
 """
 
 from __future__ import annotations

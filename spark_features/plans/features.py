@@ -137,7 +137,7 @@ def fit(df: DataFrame, spec: FeatureSpec = DISTRIBUTED_SPEC, *, both_thresholds:
     """Fit the statistics of ``spec`` on ``df``.
 
     One aggregate computes the row count, the amount moments and a quantile
-    sketch; above a few hundred input tasks it runs per group of tasks so no
+    sketch; above a few hundred input files it runs per group of tasks so no
     single task merges every partial sketch. The exact threshold (and the
     sketched one, when grouped) adds histogram passes over the amount column
     only, usually one. A discovered vocabulary adds one distinct over the
