@@ -122,6 +122,44 @@ class FeatureStats:
     p95_approx: float | None = None
 
 
+_STATS_SCHEMA = (
+    "n_rows bigint, n_amounts bigint, mean double, sd double, threshold double, "
+    "vocabulary array<string>, p95_exact double, p95_approx double"
+)
+
+
+def save_stats(spark, fitted: FeatureStats, path: str) -> None:
+    """Write fitted statistics as one JSON row to ``path`` (replacing it)."""
+    row = (
+        fitted.n_rows,
+        fitted.n_amounts,
+        fitted.mean,
+        fitted.sd,
+        fitted.threshold,
+        list(fitted.vocabulary),
+        fitted.p95_exact,
+        fitted.p95_approx,
+    )
+    spark.createDataFrame([row], _STATS_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
+
+
+def load_stats(spark, path: str) -> FeatureStats:
+    """Read statistics written by ``save_stats``."""
+    r = spark.read.schema(_STATS_SCHEMA).json(path).first()
+    if r is None:
+        raise FileNotFoundError(f"no fitted statistics at {path!r}")
+    return FeatureStats(
+        n_rows=r["n_rows"],
+        n_amounts=r["n_amounts"],
+        mean=r["mean"],
+        sd=r["sd"],
+        threshold=r["threshold"],
+        vocabulary=tuple(r["vocabulary"] or ()),
+        p95_exact=r["p95_exact"],
+        p95_approx=r["p95_approx"],
+    )
+
+
 def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
     """Raise ``MissingColumnError`` naming every absent column.
 

@@ -15,11 +15,20 @@ import posixpath
 import re
 from urllib.parse import urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from spark_features.plans.features import DISTRIBUTED_SPEC, FeatureSpec, FeatureStats, fit, transform
+from spark_features.plans.features import (
+    DISTRIBUTED_SPEC,
+    FeatureSpec,
+    FeatureStats,
+    fit,
+    load_stats,
+    save_stats,
+    transform,
+)
 
 _GLOB_SPECIALS = re.compile(r"([\\{}\[\]*?,])")
 
@@ -90,18 +99,29 @@ def start_feature_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> tuple[StreamingQuery, FeatureStats]:
-    """Fit on ``batch`` (unless ``fitted`` is given), then stream ``source_path``.
+    """Fit on ``batch`` once, then stream ``source_path`` into ``output_path``.
 
-    The stream reads with the batch's schema. Pass the returned statistics
-    back as ``fitted`` on a restart so that scores never change mid-stream.
+    The fitted statistics are kept beside the checkpoint, at
+    ``<checkpoint_path>/feature_stats``. A restart with the same checkpoint
+    reads them back instead of fitting again, so scores never change
+    mid-stream, even when the restart happens in a new driver. ``fitted``
+    supplies statistics explicitly. The stream reads with the batch's schema.
     """
-    stats = fitted if fitted is not None else fit(batch, spec)
+    stats_path = posixpath.join(checkpoint_path.rstrip("/"), "feature_stats")
+    if fitted is None:
+        try:
+            fitted = load_stats(spark, stats_path)
+        except (FileNotFoundError, AnalysisException):
+            fitted = fit(batch, spec)
+            save_stats(spark, fitted, stats_path)
+    else:
+        save_stats(spark, fitted, stats_path)
     stream = read_stream_table(spark, source_path, batch.schema, max_files_per_trigger=max_files_per_trigger)
     query = write_feature_stream(
-        score_stream(stream, stats, spec),
+        score_stream(stream, fitted, spec),
         output_path,
         checkpoint_path,
         available_now=available_now,
         processing_time=processing_time,
     )
-    return query, stats
+    return query, fitted

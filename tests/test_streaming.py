@@ -22,7 +22,9 @@ def test_stream_matches_batch_and_survives_restart(spark, scratch):
     while q.isActive and q.lastProgress is None:
         q.awaitTermination(0.1)
     q.stop()
-    q, _ = start_feature_stream(spark, batch, source, out, ckpt, EXACT_SPEC, fitted=fitted, max_files_per_trigger=1)
+    # Restart as a new driver would: no statistics passed, so they come from the checkpoint.
+    q, restored = start_feature_stream(spark, batch.limit(0), source, out, ckpt, EXACT_SPEC, max_files_per_trigger=1)
+    assert restored == fitted
     q.awaitTermination()
     assert q.exception() is None
     streamed = spark.read.parquet(out)
