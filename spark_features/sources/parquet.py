@@ -16,6 +16,8 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spark_features.sources.workdir import shared_root
+
 _GLOB_SPECIALS = re.compile(r"([\\{}\[\]*?])")
 
 
@@ -107,10 +109,12 @@ def write_table(
     ``mode="overwrite"`` replaces whatever the folder held; missing parent
     folders are created. ``num_files=1`` merges all partitions into one
     writer without a shuffle; a larger ``num_files`` spreads the rows
-    round-robin over exactly that many partitions, so the folder holds that
-    many data files whenever every partition receives rows. Without it the
-    existing partitioning is kept and no shuffle is added. No index column is
-    added.
+    round-robin over exactly that many partitions; when overwriting, a
+    round that left a file out (possible only when every input partition is
+    smaller than ``num_files``) is redone from one partition, so the folder
+    holds exactly ``num_files`` data files whenever there are that many rows.
+    Without ``num_files`` the existing partitioning is kept and no shuffle is
+    added. No index column is added.
 
     The output path is checked against ``inputs`` or, when not given, the
     files ``df`` reads and the folders holding them, before anything is
@@ -122,13 +126,28 @@ def write_table(
         files = df.inputFiles()
         inputs = set(files) | {posixpath.dirname(f) for f in files}
     check_output_path(path, inputs)
-    if num_files == 1:
+
+    def save(frame: DataFrame) -> None:
+        frame.write.mode(mode).option("compression", compression).parquet(path)
+
+    if num_files is None:
+        save(df)
+    elif num_files == 1:
         # One writer does all the work either way; merging partitions avoids
         # shuffling every row to it first.
-        df = df.coalesce(1)
-    elif num_files is not None:
-        df = df.repartition(num_files)
-    df.write.mode(mode).option("compression", compression).parquet(path)
+        save(df.coalesce(1))
+    else:
+        save(df.repartition(num_files))
+        if mode == "overwrite":
+            written = df.sparkSession.read.parquet(path)
+            if len(written.inputFiles()) < num_files and written.count() >= num_files:
+                # Round-robin starts each input partition at its own offset, so
+                # when every input partition holds fewer than num_files rows a
+                # target can stay empty; dealt from one partition, none can.
+                # The checkpoint keeps the optimizer from folding the merge
+                # into the repartition.
+                shared_root(df.sparkSession)
+                save(df.coalesce(1).checkpoint().repartition(num_files))
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:

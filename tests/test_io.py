@@ -90,3 +90,13 @@ def test_job_rerun_replaces_partial_output(spark, scratch):
     back = spark.read.parquet(out)
     assert summary.rows_written == 50 and back.count() == 50
     assert back.where(F.col("high_value_flag") == 1).count() == 3
+
+
+def test_exact_file_count_from_tiny_partitions(spark, scratch):
+    for parts in (12, 25):
+        target = f"{scratch}/tiny{parts}"
+        write_table(spark.range(0, parts, 1, parts), target, num_files=10, inputs=[])
+        back = spark.read.parquet(target)
+        assert len(back.inputFiles()) == 10 and back.count() == parts
+    write_table(spark.range(0, 4, 1, 4), f"{scratch}/few", num_files=10, inputs=[])
+    assert len(spark.read.parquet(f"{scratch}/few").inputFiles()) == 4
