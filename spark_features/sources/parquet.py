@@ -15,8 +15,7 @@ from collections.abc import Iterable, Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-
-from spark_features.sources.workdir import shared_root
+from pyspark.sql import functions as F
 
 _GLOB_SPECIALS = re.compile(r"([\\{}\[\]*?])")
 
@@ -111,8 +110,9 @@ def write_table(
     writer without a shuffle; a larger ``num_files`` spreads the rows
     round-robin over exactly that many partitions; when overwriting, a
     round that left a file out (possible only when every input partition is
-    smaller than ``num_files``) is redone from one partition, so the folder
-    holds exactly ``num_files`` data files whenever there are that many rows.
+    smaller than ``num_files``) is redone by numbering the rows in one
+    partition and splitting the numbers into ranges, so the folder holds
+    exactly ``num_files`` data files whenever there are that many rows.
     Without ``num_files`` the existing partitioning is kept and no shuffle is
     added. No index column is added.
 
@@ -143,11 +143,13 @@ def write_table(
             if len(written.inputFiles()) < num_files and written.count() >= num_files:
                 # Round-robin starts each input partition at its own offset, so
                 # when every input partition holds fewer than num_files rows a
-                # target can stay empty; dealt from one partition, none can.
-                # The checkpoint keeps the optimizer from folding the merge
+                # target can stay empty. Numbered 0..n-1 within one merged
+                # partition and split into ranges, every file gets rows; the
+                # numbering also keeps the optimizer from folding the merge
                 # into the repartition.
-                shared_root(df.sparkSession)
-                save(df.coalesce(1).checkpoint().repartition(num_files))
+                order = "__spark_features_row"
+                numbered = df.coalesce(1).withColumn(order, F.monotonically_increasing_id())
+                save(numbered.repartitionByRange(num_files, order).drop(order))
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:

@@ -100,3 +100,11 @@ def test_exact_file_count_from_tiny_partitions(spark, scratch):
         assert len(back.inputFiles()) == 10 and back.count() == parts
     write_table(spark.range(0, 4, 1, 4), f"{scratch}/few", num_files=10, inputs=[])
     assert len(spark.read.parquet(f"{scratch}/few").inputFiles()) == 4
+
+
+def test_exact_file_count_many_tiny_partitions(spark, scratch):
+    # Many thin input partitions still give exactly the requested files.
+    df = spark.range(0, 3000, 1, 600)
+    write_table(df, f"{scratch}/thin", num_files=40, inputs=[])
+    back = spark.read.parquet(f"{scratch}/thin")
+    assert len(back.inputFiles()) == 40 and back.count() == 3000 and back.columns == ["id"]
