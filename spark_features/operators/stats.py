@@ -307,11 +307,15 @@ def _bucket(v: Column, s: _Slot, buckets: int) -> Column:
         scale = buckets / (g_hi - g_lo)
         raw = F.floor((_spread(v) - _spread(F.lit(s.lo))) * F.lit(scale))
     else:
-        half_width = s.hi * 0.5 - s.lo * 0.5
-        scale = buckets / half_width
+        # A range too narrow to divide by only holds values below about
+        # 2^-900; scaling them by 2^1000 first is exact and keeps halving exact.
+        factor = 1.0 if math.isfinite(buckets / (s.hi * 0.5 - s.lo * 0.5)) else 2.0**1000
+        lo, hi = s.lo * factor, s.hi * factor
+        scale = buckets / (hi * 0.5 - lo * 0.5)
         if not math.isfinite(scale):
             raise ArithmeticError(f"cannot bucket the range [{s.lo!r}, {s.hi!r}] of {s.feature!r}")
-        raw = F.floor((v * F.lit(0.5) - F.lit(s.lo * 0.5)) * F.lit(scale))
+        w = v if factor == 1.0 else v * F.lit(factor)
+        raw = F.floor((w * F.lit(0.5) - F.lit(lo * 0.5)) * F.lit(scale))
     return F.least(F.greatest(raw.cast("double"), F.lit(0.0)), F.lit(float(buckets - 1)))
 
 
@@ -478,7 +482,8 @@ def quantiles(
         value = None
         if exact:
             x_k = found[(name, k, 0)]
-            value = x_k + (h - k) * (found[(name, k + 1, 0)] - x_k) if h - k > 0 and k + 1 < sk.n else x_k
+            x_next = found.get((name, k + 1, 0), x_k)
+            value = x_k + (h - k) * (x_next - x_k) if x_next != x_k else x_k
         sketched = None
         if approx:
             sketched = sk.mid if band is None else found[(name, band[0], band[1])]

@@ -12,7 +12,7 @@ import os
 import posixpath
 import re
 from collections.abc import Iterable, Sequence
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,10 +69,18 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 
 
 def _normalise(path: str) -> str:
+    """An absolute, decoded form of a plain path or URI for prefix comparison.
+
+    Paths reported by Spark are URIs with percent-escapes (a space is
+    ``%20``); plain paths are taken literally.
+    """
     parts = urlsplit(path)
-    if parts.scheme in ("", "file"):
-        return os.path.realpath(os.path.abspath(parts.path if parts.scheme else path))
-    return f"{parts.scheme}://{parts.netloc}{posixpath.normpath(parts.path or '/')}"
+    if parts.scheme == "":
+        return os.path.realpath(os.path.abspath(path))
+    decoded = unquote(parts.path)
+    if parts.scheme == "file":
+        return os.path.realpath(os.path.abspath(decoded))
+    return f"{parts.scheme}://{parts.netloc}{posixpath.normpath(decoded or '/')}"
 
 
 def _nested(inner: str, outer: str) -> bool:

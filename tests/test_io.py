@@ -108,3 +108,11 @@ def test_exact_file_count_many_tiny_partitions(spark, scratch):
     write_table(df, f"{scratch}/thin", num_files=40, inputs=[])
     back = spark.read.parquet(f"{scratch}/thin")
     assert len(back.inputFiles()) == 40 and back.count() == 3000 and back.columns == ["id"]
+
+
+def test_overlap_found_through_escaped_paths(spark, scratch):
+    src = f"{scratch}/with space/in"
+    spark.range(0, 3).write.parquet(src)
+    with pytest.raises(UnsafeOutputPathError):
+        write_table(spark.read.parquet(src), f"{src}/sub")
+    assert spark.read.parquet(src).count() == 3

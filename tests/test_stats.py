@@ -18,7 +18,7 @@ def brute_quantile(values, p):
     h = (len(xs) - 1) * p
     k = int(math.floor(h))
     frac = h - k
-    if frac > 0 and k + 1 < len(xs):
+    if frac > 0 and k + 1 < len(xs) and xs[k + 1] != xs[k]:
         return xs[k] + frac * (xs[k + 1] - xs[k])
     return xs[k]
 
@@ -153,3 +153,11 @@ def test_exact_quantile_with_infinities(spark):
             want = brute_quantile(values, p)
             assert n == len(values)
             assert got == want or (math.isnan(got) and math.isnan(want))
+
+
+def test_exact_quantile_of_subnormal_values(spark):
+    rng = random.Random(3)
+    values = [rng.uniform(0, 1e-310) for _ in range(400)] + [0.0, 5e-324]
+    for p in (0.05, 0.5, 0.95):
+        n, got = stats.exact_quantiles(frame(spark, values), ["x"], p, buckets=16)["x"]
+        assert n == len(values) and got == brute_quantile(values, p)
