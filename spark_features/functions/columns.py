@@ -41,9 +41,10 @@ def safe_ratio(num: str | Column, den: str | Column, offset: float = 1.0) -> Col
     """True division ``num / (den + offset)`` as a double.
 
     NULL when either side is NULL or NaN, or when the divisor is zero
-    (``den == -offset``); never an error or an infinity.
+    (``den == -offset``): a zero divisor never raises an error or gives an
+    infinity. An infinite numerator stays infinite.
     """
-    return F.try_divide(valid_double(num), _col(den).cast("double") + F.lit(float(offset)))
+    return F.try_divide(valid_double(num), valid_double(den) + F.lit(float(offset)))
 
 
 def zscore(c: str | Column, mean: float | None, sd: float | None) -> Column:

@@ -167,7 +167,7 @@ def feature_zscore(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_amount_per_tenure(spark: SparkSession, folder: str) -> DataFrame:
-    """``amount / (tenure_days + 1)``; NULL when undefined, never infinite."""
+    """``amount / (tenure_days + 1)``; NULL when undefined, never an error on a zero divisor."""
     return txns(spark, folder).select(
         "transaction_id", "amount", "tenure_days", safe_ratio("amount", "tenure_days").alias("amount_per_tenure")
     )

@@ -8,7 +8,6 @@ categories from ``category_list``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spark_features.functions.random import choice, exponential, hashed_uniform, uniform_int, weighted_choice
 from spark_features.plans.features import FeatureSpec, build_features
@@ -86,4 +85,4 @@ def generate_and_featurize(
     generated = spark.read.parquet(f"{root}/transactions")
     features = build_features(generated, FeatureSpec(threshold="exact", categories=tuple(vocab)))
     write_table(features, f"{root}/features", inputs=[f"{root}/transactions"])
-    return spark.read.parquet(f"{root}/features").select(*[F.col(c) for c in features.columns])
+    return spark.read.parquet(f"{root}/features")

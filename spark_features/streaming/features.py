@@ -33,13 +33,17 @@ from spark_features.plans.features import (
 _GLOB_SPECIALS = re.compile(r"([\\{}\[\]*?,])")
 
 
+def _escape_glob(text: str) -> str:
+    return _GLOB_SPECIALS.sub(r"\\\1", text)
+
+
 def _as_stream_path(path: str) -> str:
     """A single local file becomes a one-file glob, since the file source lists folders."""
     parts = urlsplit(path)
     local = parts.path if parts.scheme in ("", "file") else None
     if local is not None and os.path.isfile(local):
         parent, name = posixpath.split(path)
-        return posixpath.join(parent, "{" + _GLOB_SPECIALS.sub(r"\\\1", name) + "}")
+        return posixpath.join(_escape_glob(parent), "{" + _escape_glob(name) + "}")
     return path
 
 

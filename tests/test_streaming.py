@@ -32,3 +32,22 @@ def test_stream_matches_batch_and_survives_restart(spark, scratch):
     assert streamed.count() == 600
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
     assert streamed.where(F.col("high_value_flag").isNull()).count() == 0
+
+
+def test_single_file_stream_under_a_folder_with_glob_characters(spark, scratch):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from spark_features.streaming import read_stream_table
+
+    folder = os.path.join(scratch, "run[1]{a,b}")
+    os.makedirs(folder)
+    pq.write_table(pa.table({"id": list(range(7))}), os.path.join(folder, "t.parquet"))
+    schema = StructType([StructField("id", LongType())])
+    stream = read_stream_table(spark, os.path.join(folder, "t.parquet"), schema)
+    q = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start(f"{scratch}/out")
+    q.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 7
