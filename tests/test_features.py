@@ -197,3 +197,64 @@ def test_all_categories_null_gives_empty_maps(spark):
     out = build_features(df, DISCOVERED_SPEC)
     assert dict(out.dtypes)["category_flags"] == "map<string,int>"
     assert [r["category_flags"] for r in out.collect()] == [{}, {}]
+
+
+def brute_features(rows, spec):
+    """Pure-Python feature rows for (id, amount, category, tenure, past) tuples."""
+    valid = sorted(a for _, a, _, _, _ in rows if a is not None and not math.isnan(a))
+    n = len(valid)
+    mean = sum(valid) / n if n else None
+    sd = math.sqrt(sum((x - mean) ** 2 for x in valid) / (n - 1)) if n > 1 else None
+    if n:
+        h = (n - 1) * spec.quantile
+        k = int(math.floor(h))
+        nxt = valid[k + 1] if k + 1 < n else valid[k]
+        t = valid[k] + (h - k) * (nxt - valid[k]) if nxt != valid[k] else valid[k]
+    else:
+        t = None
+    out = {}
+    for tid, a, cat, ten, past in rows:
+        ok = a is not None and not math.isnan(a)
+        den = None if ten is None or ten + 1 == 0 else ten + 1.0
+        flag = None if not ok or t is None else int(a > t)
+        if flag is None and spec.flag_null_as_zero:
+            flag = 0
+        out[tid] = {
+            "amount_log": math.log1p(a) if ok and a > -1 else None,
+            "amount_zscore": (a - mean) / sd if ok and sd else None,
+            "amount_per_tenure": a / den if ok and den is not None else None,
+            "high_value_flag": flag,
+            "txn_velocity": past / den if past is not None and den is not None else None,
+            **{f"cat_{v}": (None if cat is None else int(cat == v)) for v in spec.categories},
+        }
+    return out
+
+
+def test_feature_table_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    amount = st.one_of(st.none(), st.just(float("nan")), st.sampled_from([-1.0, -2.5, 0.0, 5.0, 5.0]),
+                       st.floats(-1e6, 1e6, allow_nan=False))
+    category = st.one_of(st.none(), st.sampled_from(["food", "travel", "Food", " food", "other", "health"]))
+    tenure = st.one_of(st.none(), st.sampled_from([-1, -2, 0, 3]), st.integers(0, 4000))
+    past = st.one_of(st.none(), st.integers(0, 500))
+    row = st.tuples(amount, category, tenure, past)
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows=st.lists(row, min_size=0, max_size=25), zero=st.booleans())
+    def check(rows, zero):
+        data = [(i, *r) for i, r in enumerate(rows)]
+        spec = FeatureSpec(threshold="exact", flag_null_as_zero=zero)
+        got = rows_by_id(build_features(spark.createDataFrame(data, SCHEMA), spec))
+        want = brute_features(data, spec)
+        assert set(got) == set(want)
+        for tid, w in want.items():
+            for col, value in w.items():
+                g = got[tid][col]
+                if value is None or g is None:
+                    assert value is None and g is None, (tid, col, g, value)
+                else:
+                    assert g == pytest.approx(value, rel=1e-9, abs=1e-9), (tid, col, g, value)
+
+    check()
