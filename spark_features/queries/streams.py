@@ -9,17 +9,28 @@ from spark_features.queries.tables import table_path, txns
 from spark_features.sources.workdir import fresh_folder
 from spark_features.streaming.features import start_feature_stream
 
+# Files per micro-batch: each batch commits on its own, so a failure redoes
+# one batch rather than the whole input.
+FILES_PER_BATCH = 1000
+
 
 def stream_transform_features(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the stored main delivery, then score it as a stream.
 
     Statistics (exact threshold, fixed vocabulary) are fitted before the
     stream starts and never change; the stream writes Parquet with a
-    checkpoint, and the result is the rows it wrote.
+    checkpoint in batches of at most ``FILES_PER_BATCH`` files, and the result
+    is the rows it wrote.
     """
     root = fresh_folder(spark, "stream-features")
     query, _ = start_feature_stream(
-        spark, txns(spark, folder), table_path(folder, "txns"), f"{root}/out", f"{root}/checkpoint", EXACT_SPEC
+        spark,
+        txns(spark, folder),
+        table_path(folder, "txns"),
+        f"{root}/out",
+        f"{root}/checkpoint",
+        EXACT_SPEC,
+        max_files_per_trigger=FILES_PER_BATCH,
     )
     query.awaitTermination()
     if query.exception() is not None:
