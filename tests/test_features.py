@@ -258,3 +258,15 @@ def test_feature_table_property(spark):
                     assert g == pytest.approx(value, rel=1e-9, abs=1e-9), (tid, col, g, value)
 
     check()
+
+
+def test_fitted_stats_round_trip(spark, scratch):
+    from spark_features.plans.features import load_stats, save_stats
+
+    df = spark.createDataFrame(GOLDEN, SCHEMA)
+    fitted = fit(df, FeatureSpec(threshold="exact", categories=None), both_thresholds=True)
+    save_stats(spark, fitted, f"{scratch}/stats")
+    assert load_stats(spark, f"{scratch}/stats") == fitted
+    empty = fit(spark.createDataFrame([], SCHEMA), EXACT_SPEC)
+    save_stats(spark, empty, f"{scratch}/empty")
+    assert load_stats(spark, f"{scratch}/empty") == empty
