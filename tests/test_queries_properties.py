@@ -160,3 +160,13 @@ def test_discovered_table_against_sql_and_brute_force(spark, folder, query):
     )
     got = sorted(tuple(m[v] for v in vocab) for m in out["category_flags"])
     assert got == expected
+
+
+def test_zscore_laws(spark, folder):
+    z = features.feature_zscore(spark, folder).agg(F.avg("amount_zscore"), F.stddev_samp("amount_zscore")).first()
+    assert abs(z[0]) < 1e-9 and abs(z[1] - 1) < 1e-9
+    std = features.standardize_columns(spark, folder)
+    cols = [c for c in std.columns if c.endswith("_zscore")]
+    r = std.agg(*[F.avg(c) for c in cols], *[F.stddev_samp(c) for c in cols]).first()
+    for i in range(len(cols)):
+        assert abs(r[i]) < 1e-9 and abs(r[len(cols) + i] - 1) < 1e-9
