@@ -407,7 +407,9 @@ def _long_values(df: DataFrame, named: Mapping[str, str | Column]) -> tuple[Data
     else:
         values = df.select(
             F.inline(
-                F.array(*[F.struct(F.lit(n).alias("feature"), valid_double(e).alias("value")) for n, e in named.items()])
+                F.array(
+                    *[F.struct(F.lit(n).alias("feature"), valid_double(e).alias("value")) for n, e in named.items()]
+                )
             )
         )
         multi = True

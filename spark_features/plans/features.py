@@ -186,11 +186,10 @@ def fit(df: DataFrame, spec: FeatureSpec = DISTRIBUTED_SPEC, *, both_thresholds:
         # The vocabulary scan is independent of the amount passes; run it
         # alongside them so the two jobs share the cluster. The thread keeps
         # the caller's job group and scheduler pool.
-        vocab_job = (
-            pool.submit(inheritable_thread_target(df.sparkSession)(stats.vocabulary), df, spec.category, spec.max_categories)
-            if spec.categories is None
-            else None
-        )
+        vocab_job = None
+        if spec.categories is None:
+            in_thread = inheritable_thread_target(df.sparkSession)
+            vocab_job = pool.submit(in_thread(stats.vocabulary), df, spec.category, spec.max_categories)
         fitted = _fit_amount(df, spec, both_thresholds)
         vocab = tuple(vocab_job.result()) if vocab_job is not None else tuple(spec.categories)
     return replace(fitted, vocabulary=vocab)

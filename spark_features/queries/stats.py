@@ -56,7 +56,7 @@ FROM (SELECT DISTINCT category FROM txns WHERE category IS NOT NULL)
 MEASURE_MOMENTS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS sd,
        min(x) AS min_value, max(x) AS max_value
-FROM (SELECT CASE WHEN isfinite(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END AS x FROM txns)"""
+FROM (SELECT CASE WHEN isfinite(d) OR isinf(d) THEN d END AS x FROM (SELECT CAST({c} AS DOUBLE) AS d FROM txns))"""
     for c in MEASURE_COLUMNS
 )
 
