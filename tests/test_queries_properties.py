@@ -121,8 +121,8 @@ def test_distributed_job_and_summary(spark, folder):
 
 def test_balanced_split(spark, folder):
     n = duck(folder).sql("SELECT count(*) FROM txns").fetchall()[0][0]
-    rows = sorted(storage_rows := synthetic.synth_balanced_split(spark, folder).collect(), key=lambda r: r["first_row"])
-    assert len(storage_rows) == 10 and sum(r["row_count"] for r in rows) == n
+    rows = sorted(synthetic.synth_balanced_split(spark, folder).collect(), key=lambda r: r["first_row"])
+    assert len(rows) == 10 and sum(r["row_count"] for r in rows) == n
     assert {r["row_count"] for r in rows} <= {n // 10, -(-n // 10)}
     start = 0
     for r in rows:
