@@ -270,3 +270,17 @@ def test_fitted_stats_round_trip(spark, scratch):
     empty = fit(spark.createDataFrame([], SCHEMA), EXACT_SPEC)
     save_stats(spark, empty, f"{scratch}/empty")
     assert load_stats(spark, f"{scratch}/empty") == empty
+
+
+def test_discovered_vocabulary_over_the_limit_fails_with_its_count(spark):
+    from spark_features.operators.stats import VocabularyTooLargeError
+
+    df = spark.range(0, 1001).select(
+        F.col("id").alias("transaction_id"),
+        F.lit(1.0).alias("amount"),
+        F.concat(F.lit("c"), F.col("id").cast("string")).alias("category"),
+        F.lit(1).cast("long").alias("tenure_days"),
+        F.lit(1).cast("long").alias("num_past_txns"),
+    )
+    with pytest.raises(VocabularyTooLargeError, match="1001 distinct values.*limit of 1000"):
+        fit(df, DISCOVERED_SPEC)
