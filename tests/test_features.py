@@ -241,7 +241,7 @@ def test_feature_table_property(spark):
     past = st.one_of(st.none(), st.integers(0, 500))
     row = st.tuples(amount, category, tenure, past)
 
-    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
     @given(rows=st.lists(row, min_size=0, max_size=25), zero=st.booleans())
     def check(rows, zero):
         data = [(i, *r) for i, r in enumerate(rows)]

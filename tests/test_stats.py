@@ -135,7 +135,7 @@ def test_exact_quantile_property(spark):
         st.none(),
     )
 
-    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
     @given(values=st.lists(doubles, min_size=0, max_size=60), p=st.sampled_from([0.0, 0.3, 0.95, 1.0]), buckets=st.sampled_from([2, 5, 64]))
     def check(values, p, buckets):
         n, got = stats.exact_quantiles(frame(spark, values), ["x"], p, buckets=buckets)["x"]
