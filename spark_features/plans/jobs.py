@@ -24,6 +24,7 @@ from spark_features.plans.features import (
     FeatureStats,
     fit,
     require_columns,
+    save_stats,
     transform,
 )
 from spark_features.sources.parquet import check_output_path, data_files, read_table, write_table
@@ -68,6 +69,7 @@ def run(
     workers: int | None = None,
     factor: int = 4,
     compression: str = "snappy",
+    stats_path: str | None = None,
 ) -> RunSummary:
     """Read Parquet, add the features of ``spec``, replace ``output_path``.
 
@@ -77,7 +79,8 @@ def run(
     matching top-level entries; ``num_files`` fixes the number of output
     files; ``workers`` rebalances round-robin to ``workers * factor``
     partitions before the write. A rerun after a stop replaces any partial
-    output with the complete new one.
+    output with the complete new one. ``stats_path`` also saves the fitted
+    statistics there, so later data can be scored with exactly these values.
     """
     check_output_path(output_path, [input_path])
     df = read_table(spark, input_path, glob=glob)
@@ -86,9 +89,12 @@ def run(
     features = transform(df, fitted, spec)
     if workers is not None:
         features = rebalance(features, workers, factor)
-    return write_with_summary(
+    summary = write_with_summary(
         features, output_path, fitted, inputs=[input_path], num_files=num_files, compression=compression
     )
+    if stats_path is not None:
+        save_stats(spark, fitted, stats_path)
+    return summary
 
 
 def run_distributed(

@@ -116,3 +116,16 @@ def test_overlap_found_through_escaped_paths(spark, scratch):
     with pytest.raises(UnsafeOutputPathError):
         write_table(spark.read.parquet(src), f"{src}/sub")
     assert spark.read.parquet(src).count() == 3
+
+
+def test_job_saves_its_statistics(spark, scratch):
+    from spark_features.plans.features import load_stats
+
+    src = f"{scratch}/in"
+    spark.createDataFrame(
+        [(i, float(i), "food", 3, 1) for i in range(20)],
+        "transaction_id long, amount double, category string, tenure_days long, num_past_txns long",
+    ).write.parquet(src)
+    summary = run(spark, src, f"{scratch}/out", EXACT_SPEC, stats_path=f"{scratch}/stats")
+    assert load_stats(spark, f"{scratch}/stats") == summary.stats
+    assert len(spark.read.parquet(f"{scratch}/out").inputFiles()) >= 1
