@@ -9,8 +9,9 @@ How the work is spread:
   with equal sets collapse into one class by partial aggregation, so thousands of copies cost one class.
 * Documents meet when a band of their signatures is equal. Instead of all pairs of such a bucket, each member is
   compared with one hub of the bucket, and buckets whose members are already in one group drop out. A last round
-  compares what is left outside a bucket's largest group with the bucket's members in other groups. So every pair
-  that shares a bucket is compared or already known to be connected, and no group is expanded into all its pairs.
+  takes what is left outside the largest groups and compares it with its neighbours in blocks, which return links
+  only. So every pair that shares a bucket is compared or already known to be connected, and no group is expanded
+  into a table of its pairs.
 * Full sets are built only for documents that share a bucket, and every link is confirmed on them.
 
 With 32 bands of 4 slots, a pair at similarity 0.8 shares no bucket with a probability of 5e-8.
@@ -36,6 +37,8 @@ _LEVEL = np.uint64(48)
 #: Equal signature slots, in 128, below which a pair is not checked in full: six standard deviations under the
 #: number expected at similarity 0.8.
 MIN_EQUAL_SLOTS = 75
+#: Shingles of the full sets that one block of the last round holds, about.
+BLOCK_SHINGLES = 500_000
 
 
 def super_minhash(hashes: np.ndarray, offsets: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -161,16 +164,58 @@ def _hub_pairs(members: DataFrame, choice: Column) -> DataFrame:
     return pairs.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
 
 
-def _outer_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of a bucket in different groups, at least one of them outside the bucket's commonest group."""
-    mixed = (
-        members.groupBy("bucket").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high").select("bucket", "main")
+def _links_in_block(percent: int):
+    def run(rows: pa.Table) -> pa.Table:
+        """Links between a block's outer documents and its members of other groups, by exact counts of shared shingles."""
+        ids, components, outer = (rows[c].to_numpy() for c in ("id", "component", "outer"))
+        sets = rows["shingles"].combine_chunks()
+        sizes, (known, codes) = np.diff(sets.offsets.to_numpy()), np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        ends = np.cumsum(sizes)
+        starts, held = ends - sizes, np.zeros(len(known), dtype=bool)
+        pairs = []
+        for i in np.flatnonzero(outer):
+            own = codes[starts[i] : ends[i]]
+            held[own] = True
+            both = np.add.reduceat(held[codes], starts, dtype=np.int64)
+            held[own] = False
+            near = (both * 100 >= (sizes + sizes[i] - both) * percent) & (components != components[i])
+            pairs.extend((ids[i], ids[j]) for j in np.flatnonzero(near))
+        a, b = zip(*pairs, strict=True) if pairs else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _outer_links(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links that remain between groups which share a bucket.
+
+    Buckets with several groups join up to neighbourhoods. Whatever lies outside a neighbourhood's commonest group is
+    compared with the whole neighbourhood, in blocks of bounded size: only links leave a block, so a large group of
+    texts that are alike, but not enough, never turns into a table of its pairs.
+    """
+    hubs = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    mixed = stored(members.join(hubs.select("bucket", "hub"), "bucket").select("id", "component", "hub").distinct(), "mixed")
+    around = components(mixed.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    near = (
+        mixed.select("id", "component").distinct().join(around.select("id", F.col("component").alias("around")), "id", "left")
+        .withColumn("around", F.coalesce("around", "id")).join(classes.groupBy("id").agg(F.max("n_shingles").alias("n")), "id")
     )
-    members = members.join(mixed, "bucket")
-    outer = members.where("component <> main").select("bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    pairs = members.join(outer, "bucket").where("component <> other_component")
-    return pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+    near = stored(near, "near")
+    counts = near.groupBy("around", "component").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n"))
+    areas = counts.groupBy("around").agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.sum("n").alias("n"))
+    areas = areas.withColumn("blocks", F.ceil(F.col("n") / BLOCK_SHINGLES).cast("int"))
+    # Small neighbourhoods share blocks; a large one is cut, and each of its outer parts meets each of its parts.
+    pools = F.lit(max(1, round((near.agg(F.sum("n")).first()[0] or 0) / BLOCK_SHINGLES)))
+    placed = near.join(areas.select("around", "main", "blocks"), "around").withColumn("outer", F.col("component") != F.col("main"))
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    pool = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("around"), pools)).otherwise(F.col("around"))
+    row = lambda left, right, outer: placed.where(outer).select(
+        pool.alias("pool"), (F.col("blocks") > 1).alias("cut"), F.col(left).alias("left"), F.col(right).alias("right"), "id", "component", "outer",
+    )
+    # In block (left, right) the outer documents of part left meet all documents of part right.
+    met = row("part", "other", F.col("outer")).unionByName(row("other", "part", F.lit(True)).withColumn("outer", F.lit(False)))
+    met = met.groupBy("pool", "cut", "left", "right", "id", "component").agg(F.max("outer").alias("outer"))
+    return met.join(sets, "id").groupBy("pool", "cut", "left", "right").applyInArrow(_links_in_block(percent), "a long, b long")
 
 
 def near_duplicates(
@@ -199,7 +244,7 @@ def near_duplicates(
     crowded = entries.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     shared = stored(entries.join(crowded.select("bucket"), "bucket"), "buckets")
     meeting = shared.select("id").distinct()
-    sets = stored(texts.join(meeting, "id", "left_semi").mapInArrow(_full_sets(shingle_words), "id long, shingles array<long>"), "sets")
+    sets = stored(texts.join(meeting, "id", "left_semi").mapInArrow(_full_sets(shingle_words), "id long, shingles array<long>").where(F.size("shingles") > 0), "sets")
 
     links, labels = None, None
     for step in range(hub_rounds + 1):
@@ -207,8 +252,10 @@ def near_duplicates(
         if labels is not None:
             members = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
         members = stored(members, "members")
-        pairs = _outer_pairs(members) if step == hub_rounds else _hub_pairs(members, F.xxhash64("id", F.lit(step)) if step else F.col("id"))
-        found = _linked(pairs, classes, sets, percent)
+        if step < hub_rounds:
+            found = _linked(_hub_pairs(members, F.xxhash64("id", F.lit(step)) if step else F.col("id")), classes, sets, percent)
+        else:
+            found = _outer_links(members, classes, sets, percent)
         links = stored(found if links is None else links.unionByName(found), "links")
         labels = components(links)
 
