@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from spark_features.llm.tables import stored
 from spark_features.sources.workdir import fresh_folder
 
-MAX_PIECES = 400_000
+#: Pieces that a worker process remembers: about 200 MB.
+MAX_PIECES = 1_000_000
 _WIDE_SPACE = re.compile(r"\s | \s")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
@@ -45,8 +47,8 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[int] | list[bytes]:
         """What the tokenizer gives for each whole text, without special tokens added."""
         cut = [self.pieces(t) for t in texts]
-        if len(self.known) > MAX_PIECES:
-            self.known.clear()
+        if len(self.known) > MAX_PIECES:  # common pieces were met first, so the older half stays
+            self.known = dict(islice(self.known.items(), MAX_PIECES // 2))
         new = list(set().union(*cut).difference(self.known)) if cut else []
         for i in range(0, len(new), 20_000):
             part = new[i : i + 20_000]
