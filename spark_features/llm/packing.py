@@ -37,12 +37,12 @@ def differencing(lengths: np.ndarray, windows: int) -> np.ndarray:
         _, _, loads, names = heapq.heappop(heap)
         _, _, other, other_names = heapq.heappop(heap)
         shared = max(0, len(loads) + len(other) - windows)
-        if shared:  # the emptiest of one meet the fullest of the other
-            parent[other_names[len(other) - shared :][::-1]] = names[:shared]
+        if shared:  # the other's fullest windows meet empty ones, its emptier ones the least loaded here
+            parent[other_names[:shared][::-1]] = names[:shared]
             loads = loads.copy()
-            loads[:shared] += other[len(other) - shared :][::-1]
-        loads = np.concatenate([loads, other[: len(other) - shared]])
-        names = np.concatenate([names, other_names[: len(other) - shared]])
+            loads[:shared] += other[:shared][::-1]
+        loads = np.concatenate([loads, other[shared:]])
+        names = np.concatenate([names, other_names[shared:]])
         order = np.argsort(loads, kind="stable")
         loads, names = loads[order], names[order]
         uneven = loads[-1] - (loads[0] if len(loads) == windows else 0)

@@ -21,9 +21,8 @@ from spark_features.llm.labelled import Sample, fit_logistic, labelled_sample, l
 
 WINDOW_WORDS = 16
 ORDINARY_BYTES = 100_000
-TOXIC_WORDS = 64
-#: Words that share their first letters count as one, so that the dictionary holds different ones.
-STEM_BYTES = 5
+#: How many word beginnings of how many bytes mark toxic text, and how many words stand for each.
+TOXIC_STEMS, STEM_BYTES, FORMS = 40, 4, 3
 _LEVEL = 9
 _LONGEST_WINDOW = 4096
 
@@ -38,16 +37,22 @@ def windows(text: bytes) -> list[bytes]:
     return out
 
 
-def marking_words(toxic: list[bytes], ordinary: list[bytes], limit: int = TOXIC_WORDS) -> list[bytes]:
-    """Words that many toxic and few ordinary texts hold, the strongest last."""
-    inside, outside = (Counter(w for t in texts for w in set(t.lower().split())) for texts in (toxic, ordinary))
-    ratio = {w: math.log((n + 0.5) / (len(toxic) + 1)) - math.log((outside[w] + 0.5) / (len(ordinary) + 1)) for w, n in inside.items() if n >= 3}
-    stems: dict[bytes, bytes] = {}
-    for w in sorted((w for w in ratio if ratio[w] > 1.5), key=lambda w: (-ratio[w] * math.log1p(inside[w]), w)):
-        stems.setdefault(w[:STEM_BYTES], w)
-        if len(stems) == limit:
-            break
-    return list(stems.values())[::-1]
+def marking_words(toxic: list[bytes], ordinary: list[bytes], limit: int = TOXIC_STEMS) -> list[bytes]:
+    """Words whose first letters many toxic and few ordinary texts hold, the strongest last.
+
+    Inflected forms are rare one by one, so their common beginnings are counted. A beginning must stand in a fiftieth of
+    the toxic texts, or a few copies of one text would lend it all their words.
+    """
+    stems = lambda texts: Counter(s for t in texts for s in {w[:STEM_BYTES] for w in t.lower().split() if len(w) >= STEM_BYTES})
+    inside, outside = stems(toxic), stems(ordinary)
+    ratio = {s: math.log((n + 0.5) / (len(toxic) + 1)) - math.log((outside[s] + 0.5) / (len(ordinary) + 1)) for s, n in inside.items() if n >= max(3, len(toxic) / 50)}
+    chosen = sorted((s for s in ratio if ratio[s] > 1.5), key=lambda s: (-ratio[s] * inside[s], s))[:limit]
+    forms: dict[bytes, Counter] = {s: Counter() for s in chosen}
+    for t in toxic:
+        for w in t.lower().split():
+            if w[:STEM_BYTES] in forms:
+                forms[w[:STEM_BYTES]][w] += 1
+    return [w for s in reversed(chosen) for w, _ in sorted(forms[s].items(), key=lambda x: (-x[1], x[0]))[:FORMS]]
 
 
 @dataclass(frozen=True)
