@@ -4,7 +4,6 @@ from spark_features.operators.partitioning import partition_sizes, rebalance
 from spark_features.operators.stats import (
     Moments,
     VocabularyTooLargeError,
-    approx_quantile,
     describe_columns,
     exact_quantiles,
     moments,
@@ -16,7 +15,6 @@ from spark_features.operators.stats import (
 __all__ = [
     "Moments",
     "VocabularyTooLargeError",
-    "approx_quantile",
     "describe_columns",
     "exact_quantiles",
     "moments",

@@ -4,8 +4,8 @@ All of them are aggregates whose partial results are computed inside every
 task, so no input row is shuffled, a hot key cannot overload one task, and
 only a few scalars reach the driver.
 
-Quantiles need more care at scale. A quantile sketch is merged per group of
-at most ``SKETCH_FAN_IN`` tasks rather than in one final task, and the
+Quantiles need more care at scale. Quantile sketches are merged per group of
+tasks rather than in one final task, whatever the input's size, and the
 groups' quantiles bracket the quantile of the whole input. ``quantiles``
 then refines that bracket with exact histograms: each pass counts the values
 below the current range and groups those inside it into at most ``buckets``
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from spark_features.functions.columns import valid_double
 
 DEFAULT_BUCKETS = 4096
-SKETCH_FAN_IN = 256
 DEFAULT_RELATIVE_ERROR = 0.001
 DEFAULT_MAX_CATEGORIES = 1000
 
@@ -54,13 +53,18 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def sample_deviation(x: Column) -> Column:
+    """Sample standard deviation of ``x``; exactly 0 when all its values are equal, without rounding residue."""
+    return F.when((F.min(x) == F.max(x)) & (F.count(x) > 1), 0.0).otherwise(F.stddev_samp(x))
+
+
 def moment_columns(prefix: str, c: str | Column) -> list[Column]:
     """Aggregate columns for ``moments``, to embed in a larger ``agg``."""
     x = valid_double(c)
     return [
         F.count(x).alias(f"{prefix}__n"),
         F.avg(x).alias(f"{prefix}__mean"),
-        F.stddev_samp(x).alias(f"{prefix}__sd"),
+        sample_deviation(x).alias(f"{prefix}__sd"),
         F.min(x).alias(f"{prefix}__min"),
         F.max(x).alias(f"{prefix}__max"),
     ]
@@ -114,16 +118,6 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
 
 
-def approx_quantile(
-    df: DataFrame, c: str | Column, p: float = 0.95, relative_error: float = DEFAULT_RELATIVE_ERROR
-) -> DataFrame:
-    """One row: ``n`` valid values and their sketched ``p``-quantile ``value``."""
-    return df.agg(
-        F.count(valid_double(c)).alias("n"),
-        approx_quantile_column(c, p, relative_error).alias("value"),
-    )
-
-
 # ---------------------------------------------------------------------------
 # Quantile sketches, merged per group of tasks
 
@@ -132,34 +126,28 @@ def approx_quantile(
 class Sketch:
     """What one sketch pass learns about the valid values of a column.
 
-    ``lo`` and ``hi`` bracket the target quantile. ``mid`` is the sketched
-    quantile itself, kept only when one sketch covered the whole input so
-    that its rank guarantee holds; otherwise None.
+    ``lo`` and ``hi`` bracket the target quantile.
     """
 
     n: int
     min: float | None
     max: float | None
     lo: float | None
-    mid: float | None
     hi: float | None
 
 
-def sketch_groups(df: DataFrame, fan_in: int | None = None) -> int:
-    """How many task groups merge quantile sketches, one per ``fan_in`` input files.
+def sketch_groups(df: DataFrame) -> int:
+    """How many task groups merge quantile sketches: as many as the session has shuffle partitions.
 
     A global sketch aggregate merges one partial sketch per task in a single
     final task; grouping the tasks spreads those merges over the cluster.
-    The input file count stands in for the task count because it needs no
-    job (the partition count of a plan with an exchange would run that
-    exchange). Results never depend on the grouping, only the merge load.
     """
-    return max(1, math.ceil(len(df.inputFiles()) / (fan_in or SKETCH_FAN_IN)))
+    return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def task_group(groups: int) -> Column:
     """The sketch group of the task reading each row."""
-    return F.spark_partition_id() % F.lit(groups) if groups > 1 else F.lit(0)
+    return F.spark_partition_id() % F.lit(groups)
 
 
 def quantile_sketch_columns(
@@ -172,7 +160,7 @@ def quantile_sketch_columns(
     """
     x = valid_double(c)
     margin = 2.0 * relative_error
-    probs = [max(0.0, p - margin), float(p), min(1.0, p + margin)]
+    probs = [max(0.0, p - margin), min(1.0, p + margin)]
     return [
         F.count(x).alias(f"{prefix}__qn"),
         F.min(x).alias(f"{prefix}__qmin"),
@@ -189,15 +177,14 @@ def read_sketch(rows: Sequence, prefix: str) -> Sketch:
     """
     rows = [r for r in rows if r[f"{prefix}__qn"]]
     if not rows:
-        return Sketch(0, None, None, None, None, None)
+        return Sketch(0, None, None, None, None)
     sketches = [r[f"{prefix}__qsketch"] for r in rows]
     return Sketch(
         n=sum(int(r[f"{prefix}__qn"]) for r in rows),
         min=min(r[f"{prefix}__qmin"] for r in rows),
         max=max(r[f"{prefix}__qmax"] for r in rows),
         lo=min(q[0] for q in sketches),
-        mid=sketches[0][1] if len(rows) == 1 else None,
-        hi=max(q[2] for q in sketches),
+        hi=max(q[1] for q in sketches),
     )
 
 
@@ -210,6 +197,7 @@ def read_grouped_moments(rows: Sequence, prefix: str) -> Moments:
         return read_moments(rows[0], prefix)
     n = sum(int(r[f"{prefix}__n"]) for r in rows)
     mean = sum(int(r[f"{prefix}__n"]) * r[f"{prefix}__mean"] for r in rows) / n
+    low, high = min(r[f"{prefix}__min"] for r in rows), max(r[f"{prefix}__max"] for r in rows)
     m2 = 0.0
     for r in rows:
         k, sd, mu = int(r[f"{prefix}__n"]), r[f"{prefix}__sd"], r[f"{prefix}__mean"]
@@ -217,21 +205,12 @@ def read_grouped_moments(rows: Sequence, prefix: str) -> Moments:
     return Moments(
         n=n,
         mean=mean,
-        sd=math.sqrt(m2 / (n - 1)) if n > 1 else None,
-        min=min(r[f"{prefix}__min"] for r in rows),
-        max=max(r[f"{prefix}__max"] for r in rows),
+        sd=None if n < 2 else 0.0 if low == high else math.sqrt(m2 / (n - 1)),
+        min=low,
+        max=high,
     )
 
 
-def approx_quantile_column(c: str | Column, p: float, relative_error: float = DEFAULT_RELATIVE_ERROR) -> Column:
-    """Sketched ``p``-quantile of the valid values of ``c``, as one global aggregate.
-
-    Fine for inputs of up to a few hundred tasks; ``quantiles`` scales past
-    that by merging sketches per task group.
-    """
-    return F.percentile_approx(valid_double(c), float(p), _accuracy(relative_error))
-
-
 def _accuracy(relative_error: float) -> int:
     if not 0 < relative_error < 1:
         raise ValueError(f"relative_error must lie in (0, 1), got {relative_error}")
@@ -465,7 +444,7 @@ def quantiles(
             if h - k > 0 and k + 1 < sk.n:
                 targets.append((k + 1, 0))
         band = None
-        if approx and sk.mid is None:
+        if approx:
             band = (min(max(math.ceil(p * sk.n) - 1, 0), sk.n - 1), int(math.floor(relative_error * sk.n)))
             targets.append(band)
         plans[name] = (h, k, band)
@@ -486,9 +465,7 @@ def quantiles(
             x_k = found[(name, k, 0)]
             x_next = found.get((name, k + 1, 0), x_k)
             value = x_k + (h - k) * (x_next - x_k) if x_next != x_k else x_k
-        sketched = None
-        if approx:
-            sketched = sk.mid if band is None else found[(name, band[0], band[1])]
+        sketched = None if band is None else found[(name, band[0], band[1])]
         result[name] = Quantiles(sk.n, value, sketched)
     return result
 

@@ -200,16 +200,13 @@ def _fit_amount(df: DataFrame, spec: FeatureSpec, both_thresholds: bool) -> Feat
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     aggs += stats.moment_columns("amt", spec.amount)
     aggs += stats.quantile_sketch_columns("amt", spec.amount, spec.quantile, spec.relative_error)
-    if groups == 1:
-        rows = [df.agg(*aggs).first()]
-    else:
-        rows = df.groupBy(stats.task_group(groups).alias("task_group")).agg(*aggs).collect()
+    rows = df.groupBy(stats.task_group(groups).alias("task_group")).agg(*aggs).collect()
     m = stats.read_grouped_moments(rows, "amt")
     sketch = stats.read_sketch(rows, "amt")
     want_exact = spec.threshold == "exact" or both_thresholds
     want_approx = spec.threshold == "approx" or both_thresholds
-    exact, approx = None, sketch.mid
-    if sketch.n and (want_exact or (want_approx and sketch.mid is None)):
+    exact, approx = None, None
+    if sketch.n:
         q = stats.quantiles(
             df,
             {"amount": F.col(spec.amount)},
@@ -219,7 +216,7 @@ def _fit_amount(df: DataFrame, spec: FeatureSpec, both_thresholds: bool) -> Feat
             relative_error=spec.relative_error,
             sketches={"amount": sketch},
         )["amount"]
-        exact, approx = q.exact, (q.approx if want_approx else approx)
+        exact, approx = q.exact, q.approx
     return FeatureStats(
         n_rows=sum(int(r["n_rows"]) for r in rows),
         n_amounts=m.n,

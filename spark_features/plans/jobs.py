@@ -78,17 +78,18 @@ def run(
     before any data is read. ``glob`` restricts the input folder to its
     matching top-level entries; ``num_files`` fixes the number of output
     files; ``workers`` rebalances round-robin to ``workers * factor``
-    partitions before the write. A rerun after a stop replaces any partial
+    partitions before the features are added. Columns
+    that only some input files have are kept, with NULL elsewhere. A rerun after a stop replaces any partial
     output with the complete new one. ``stats_path`` also saves the fitted
     statistics there, so later data can be scored with exactly these values.
     """
     check_output_path(output_path, [input_path])
-    df = read_table(spark, input_path, glob=glob)
+    df = read_table(spark, input_path, glob=glob, merge_schema=True)
     require_columns(df, spec.required)
     fitted = fit(df, spec)
+    if workers is not None:  # before the projection, while the rows are narrow
+        df = rebalance(df, workers, factor)
     features = transform(df, fitted, spec)
-    if workers is not None:
-        features = rebalance(features, workers, factor)
     summary = write_with_summary(
         features, output_path, fitted, inputs=[input_path], num_files=num_files, compression=compression
     )

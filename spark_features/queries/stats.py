@@ -85,7 +85,7 @@ def agg_mean(spark: SparkSession, folder: str) -> DataFrame:
 def agg_stddev_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Count and sample standard deviation of the valid amounts."""
     x = valid_double("amount")
-    return txns(spark, folder).agg(F.count(x).alias("n_amounts"), F.stddev_samp(x).alias("sd_amount"))
+    return txns(spark, folder).agg(F.count(x).alias("n_amounts"), stats.sample_deviation(x).alias("sd_amount"))
 
 
 def agg_quantile_exact(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ shows what a reader of the written data would see.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spark_features.operators.partitioning import partition_sizes, rebalance
 from spark_features.plans.features import EXACT_SPEC
@@ -83,6 +84,21 @@ def feature_job_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def features_job_mixed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The single-file job on both deliveries at once, whose files differ in columns; the features read back."""
+    out = fresh_folder(spark, "features-mixed-files")
+    run_single_file(spark, folder, out, glob="txn*.parquet")
+    return spark.read.parquet(out)
+
+
+def features_job_rebalanced(spark: SparkSession, folder: str, workers: int = 4, factor: int = 4) -> DataFrame:
+    """The distributed job with its rows spread evenly first; the number of feature rows in each written file."""
+    out = fresh_folder(spark, "features-rebalanced")
+    run(spark, folder, out, glob=TXNS_FILE, workers=workers, factor=factor)
+    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    return spark.read.parquet(out).groupBy(name.alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def job_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows written, written partitions and output path of a distributed job run."""
     out = fresh_folder(spark, "features-summary")

@@ -12,7 +12,7 @@ import os
 import posixpath
 import re
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,19 +68,22 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def _normalise(path: str) -> str:
-    """An absolute, decoded form of a plain path or URI for prefix comparison.
+def _location(path: str) -> tuple[str, str]:
+    """The store of a path ("" when the session's default decides) and its absolute, decoded path there.
 
     Paths reported by Spark are URIs with percent-escapes (a space is
-    ``%20``); plain paths are taken literally.
+    ``%20``); plain paths are taken literally. A pattern counts as the folder
+    above its first wildcard.
     """
-    parts = urlsplit(path)
-    if parts.scheme == "":
-        return os.path.realpath(os.path.abspath(path))
-    decoded = unquote(parts.path)
-    if parts.scheme == "file":
-        return os.path.realpath(os.path.abspath(decoded))
-    return f"{parts.scheme}://{parts.netloc}{posixpath.normpath(decoded or '/')}"
+    uri = re.match(r"([A-Za-z][A-Za-z0-9+.-]+):(?://([^/]*))?(.*)", path)
+    store, place = "", path
+    if uri:
+        scheme = re.sub(r"^s3[an]$", "s3", uri[1].lower())
+        store, place = f"{scheme}://{uri[2] or ''}", unquote(uri[3]) or "/"
+    place = re.split(r"/[^/]*[*?]", place, maxsplit=1)[0] or "/"
+    if store in ("", "file://"):
+        place = os.path.realpath(os.path.abspath(place))
+    return store, posixpath.normpath(place)
 
 
 def _nested(inner: str, outer: str) -> bool:
@@ -91,12 +94,13 @@ def check_output_path(output: str, inputs: Iterable[str]) -> None:
     """Refuse an output equal to, inside or containing any input path.
 
     Overwriting such a path would delete the data the job is reading before
-    it has been read. The check runs before anything is deleted.
+    it has been read. The check runs before anything is deleted. A path
+    without a scheme may lie in any store, so it is compared by its folders.
     """
-    out = _normalise(output)
+    store, out = _location(output)
     for src in inputs:
-        s = _normalise(src)
-        if _nested(out, s) or _nested(s, out):
+        other, s = _location(src)
+        if (store == other or not store or not other) and (_nested(out, s) or _nested(s, out)):
             raise UnsafeOutputPathError(
                 f"output path {output!r} overlaps input path {src!r}; choose a separate folder"
             )

@@ -129,3 +129,25 @@ def test_job_saves_its_statistics(spark, scratch):
     summary = run(spark, src, f"{scratch}/out", EXACT_SPEC, stats_path=f"{scratch}/stats")
     assert load_stats(spark, f"{scratch}/stats") == summary.stats
     assert len(spark.read.parquet(f"{scratch}/out").inputFiles()) >= 1
+
+
+@pytest.mark.parametrize(("output", "source"), [
+    ("/data/in/out", "hdfs://nn:8020/data/in"), ("/data", "hdfs://nn:8020/data/in"), ("s3://b/in/x", "s3a://b/in"), ("/data/2026/out", "/data/*/"),
+])
+def test_overlaps_between_stores_and_patterns(output, source):
+    from spark_features.sources.parquet import check_output_path
+
+    with pytest.raises(UnsafeOutputPathError):
+        check_output_path(output, [source])
+    check_output_path("s3://b/out", ["s3a://b/in", "hdfs://nn/out", "s3a://b/output"])
+
+
+def test_jobs_keep_columns_of_all_files(spark, sf_small):
+    from spark_features.queries.storage import features_job_mixed_files, features_job_rebalanced
+
+    mixed = features_job_mixed_files(spark, sf_small)
+    rows = [spark.read.parquet(f"{sf_small}/{t}.parquet").count() for t in ("txns", "txn_late")]
+    assert {"channel", "avg_past_amount"} <= set(mixed.columns) and mixed.count() == sum(rows)
+    assert mixed.where("channel IS NOT NULL").count() > 0
+    files = [r["rows"] for r in features_job_rebalanced(spark, sf_small).collect()]
+    assert len(files) == 16 and sum(files) == rows[0] and max(files) < 1.1 * rows[0] / 16

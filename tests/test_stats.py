@@ -59,8 +59,8 @@ def test_sketch_within_rank_band(spark):
     rng = np.random.default_rng(11)
     values = np.round(rng.exponential(50, size=20000), 2)
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(8)
-    r = stats.approx_quantile(df, "x", 0.95, 0.001).first()
-    n, t = r["n"], r["value"]
+    r = stats.quantiles(df, ["x"], 0.95, exact=False, approx=True)["x"]
+    n, t = r.n, r.approx
     xs = np.sort(values)
     lo_rank = int(np.searchsorted(xs, t, side="left")) + 1
     hi_rank = int(np.searchsorted(xs, t, side="right"))
@@ -95,21 +95,18 @@ def test_vocabulary_limit(spark):
         stats.vocabulary(df, "c", max_categories=10)
 
 
-@pytest.mark.parametrize("fan_in", [1, 2])
-def test_grouped_sketches_keep_both_thresholds_right(spark, monkeypatch, fan_in):
+@pytest.mark.parametrize("files", [1, 40])
+def test_grouped_sketches_keep_both_thresholds_right(spark, files):
     from spark_features import FeatureSpec, fit
 
-    monkeypatch.setattr(stats, "SKETCH_FAN_IN", fan_in)
     rng = np.random.default_rng(5)
     amounts = np.round(rng.exponential(50, size=20000), 2)
     amounts[:50] = np.nan
     rows = [(i, float(a), "food", 3, 1) for i, a in enumerate(amounts)]
     df = spark.createDataFrame(rows, "transaction_id long, amount double, category string, tenure_days long, num_past_txns long")
     path = tempfile.mkdtemp(prefix="grouped-sketch-") + "/in"
-    df.repartition(8).write.parquet(path)
+    df.repartition(files).write.parquet(path)
     df = spark.read.parquet(path)
-    assert stats.sketch_groups(df) == 8 // fan_in
-    assert df.rdd.getNumPartitions() > 1  # several sketches, so the band comes from refinement
     fitted = fit(df, FeatureSpec(threshold="exact"), both_thresholds=True)
     valid = np.sort(amounts[~np.isnan(amounts)])
     assert fitted.n_rows == 20000 and fitted.n_amounts == len(valid)
@@ -161,3 +158,11 @@ def test_exact_quantile_of_subnormal_values(spark):
     for p in (0.05, 0.5, 0.95):
         n, got = stats.exact_quantiles(frame(spark, values), ["x"], p, buckets=16)["x"]
         assert n == len(values) and got == brute_quantile(values, p)
+
+
+def test_equal_values_have_no_deviation(spark):
+    from spark_features import EXACT_SPEC, fit
+
+    df = spark.range(0, 412, 1, 4).selectExpr("id AS transaction_id", "13.53D AS amount", "'food' AS category", "3L AS tenure_days", "1L AS num_past_txns")
+    assert stats.moments(df, ["amount"])["amount"].sd == 0
+    assert fit(df, EXACT_SPEC).sd == 0
