@@ -8,7 +8,7 @@ How the work is spread:
 * One pass over the texts gives each document a digest of its set, a signature and its band hashes. Documents
   with equal sets collapse into one class by partial aggregation, so thousands of copies cost one class.
 * Documents meet when a band of their signatures is equal. Instead of all pairs of such a bucket, each member is
-  compared with one hub of the bucket, and buckets whose members are already in one group drop out. A last round
+  compared with two hubs of the bucket, and buckets whose members are then in one group drop out. A last round
   takes what is left outside the largest groups and compares it with its neighbours in blocks, which return links
   only. So every pair that shares a bucket is compared or already known to be connected, and no group is expanded
   into a table of its pairs.
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_features.llm.components import components
@@ -153,14 +153,10 @@ def _linked(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
     )
 
 
-def _hub_pairs(members: DataFrame, choice: Column) -> DataFrame:
-    """Each bucket's members with its hub (the member with the smallest ``choice``), where their groups differ."""
-    hubs = (
-        members.groupBy("bucket")
-        .agg(F.min(F.struct(choice.alias("choice"), "id", "component")).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high").select("bucket", F.col("hub.id").alias("hub"), F.col("hub.component").alias("hub_component"))
-    )
-    pairs = members.join(hubs, "bucket").where("component <> hub_component")
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Each bucket's members with its two hubs: the smallest id, and the smallest hash of an id."""
+    hubs = members.groupBy("bucket").agg(F.min("id").alias("first"), F.min_by("id", F.xxhash64("id")).alias("second"))
+    pairs = members.join(hubs, "bucket").select("id", F.explode(F.array_distinct(F.array("first", "second"))).alias("hub")).where("id <> hub")
     return pairs.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
 
 
@@ -219,7 +215,7 @@ def _outer_links(members: DataFrame, classes: DataFrame, sets: DataFrame, percen
 
 
 def near_duplicates(
-    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80, hub_rounds: int = 2,
+    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80,
 ) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -246,18 +242,9 @@ def near_duplicates(
     meeting = shared.select("id").distinct()
     sets = stored(texts.join(meeting, "id", "left_semi").mapInArrow(_full_sets(shingle_words), "id long, shingles array<long>").where(F.size("shingles") > 0), "sets")
 
-    links, labels = None, None
-    for step in range(hub_rounds + 1):
-        members = shared.withColumn("component", F.col("id"))
-        if labels is not None:
-            members = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        members = stored(members, "members")
-        if step < hub_rounds:
-            found = _linked(_hub_pairs(members, F.xxhash64("id", F.lit(step)) if step else F.col("id")), classes, sets, percent)
-        else:
-            found = _outer_links(members, classes, sets, percent)
-        links = stored(found if links is None else links.unionByName(found), "links")
-        labels = components(links)
+    links = stored(_linked(_hub_pairs(shared), classes, sets, percent), "links")
+    members = stored(shared.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id")), "members")
+    labels = components(stored(links.unionByName(_outer_links(members, classes, sets, percent)), "links"))
 
     groups = (
         classes.select(*digest, "id").join(labels, "id", "left")

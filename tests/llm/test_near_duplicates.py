@@ -31,16 +31,19 @@ def edited(rng, words, share):
     return " ".join(rng.choice("abcdefgh") * 5 if rng.random() < share else w for w in words)
 
 
-@pytest.mark.parametrize(("block", "hubs"), [(nd.BLOCK_SHINGLES, 2), (300, 1)])
+@pytest.mark.parametrize(("block", "hubs"), [(nd.BLOCK_SHINGLES, True), (300, True), (300, False)])
 def test_groups_equal_brute_force(spark, monkeypatch, block, hubs):
     monkeypatch.setattr(nd, "BLOCK_SHINGLES", block)  # a small block cuts the group into several
+    if not hubs:  # then the last round has to find every link
+        pairs = nd._hub_pairs
+        monkeypatch.setattr(nd, "_hub_pairs", lambda members: pairs(members).where("false"))
     rng = random.Random(3)
     base = [f"w{rng.randrange(10**6)}" for _ in range(120)]
     texts = [edited(rng, base, rng.choice([0, 0.01, 0.03, 0.05])) for _ in range(60)]
     texts += [" ".join(f"v{rng.randrange(10**6)}" for _ in range(rng.randrange(1, 40))) for _ in range(40)]
     texts += texts[:10] + ["", None]
     ids = rng.sample(range(1000), len(texts))
-    got = nd.near_duplicates(spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string"), shingle_words=4, hub_rounds=hubs).collect()
+    got = nd.near_duplicates(spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string"), shingle_words=4).collect()
     want, sets = brute_groups(ids, texts, 4, 80), word_sets(texts, 4)
     assert {r["doc_id"]: r["component_id"] for r in got} == want
     assert {r["doc_id"]: r["n_shingles"] for r in got} == dict(zip(ids, map(len, sets), strict=True))
