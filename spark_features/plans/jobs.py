@@ -10,7 +10,7 @@ for several output files.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -70,6 +70,7 @@ def run(
     factor: int = 4,
     compression: str = "snappy",
     stats_path: str | None = None,
+    stats: FeatureStats | None = None,
 ) -> RunSummary:
     """Read Parquet, add the features of ``spec``, replace ``output_path``.
 
@@ -82,11 +83,12 @@ def run(
     that only some input files have are kept, with NULL elsewhere. A rerun after a stop replaces any partial
     output with the complete new one. ``stats_path`` also saves the fitted
     statistics there, so later data can be scored with exactly these values.
+    With ``stats``, those are used and nothing is fitted.
     """
     check_output_path(output_path, [input_path])
     df = read_table(spark, input_path, glob=glob, merge_schema=True)
     require_columns(df, spec.required)
-    fitted = fit(df, spec)
+    fitted = fit(df, spec) if stats is None else stats
     if workers is not None:  # before the projection, while the rows are narrow
         df = rebalance(df, workers, factor)
     features = transform(df, fitted, spec)
@@ -121,12 +123,19 @@ def run_both(
     """Both jobs on one input, writing ``<output_root>/single_file`` and
     ``<output_root>/distributed``.
 
-    The jobs are independent, so they run side by side from two driver
-    threads and share the cluster.
+    The statistics are fitted once. The two writes then run side by side from
+    two driver threads and share the cluster.
     """
     root = output_root.rstrip("/")
-    in_thread = inheritable_thread_target(spark)
+    paths = {"single_file": f"{root}/single_file", "distributed": f"{root}/distributed"}
+    for path in paths.values():
+        check_output_path(path, [input_path])
+    df = read_table(spark, input_path, glob=glob, merge_schema=True)
+    require_columns(df, DISCOVERED_SPEC.required)
+    stats = fit(df, DISCOVERED_SPEC, both_thresholds=True)
+    fixed = replace(stats, threshold=stats.p95_approx, vocabulary=tuple(DISTRIBUTED_SPEC.categories))
+    job = inheritable_thread_target(spark)(run)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        single = pool.submit(in_thread(run_single_file), spark, input_path, f"{root}/single_file", glob=glob)
-        distributed = pool.submit(in_thread(run_distributed), spark, input_path, f"{root}/distributed", glob=glob)
+        single = pool.submit(job, spark, input_path, paths["single_file"], DISCOVERED_SPEC, glob=glob, num_files=1, stats=stats)
+        distributed = pool.submit(job, spark, input_path, paths["distributed"], DISTRIBUTED_SPEC, glob=glob, stats=fixed)
         return {"single_file": single.result(), "distributed": distributed.result()}
