@@ -21,8 +21,10 @@ from spark_features.llm.labelled import Sample, fit_logistic, labelled_sample, l
 
 WINDOW_WORDS = 16
 ORDINARY_BYTES = 100_000
-#: How many word beginnings of how many bytes mark toxic text, and how many words stand for each.
-TOXIC_STEMS, STEM_BYTES, FORMS = 40, 4, 3
+#: How many word beginnings mark toxic text, their lengths in characters, and how many toxic texts hold a frequent form.
+TOXIC_STEMS, STEM_LENGTHS, FREQUENT = 40, range(3, 9), 3
+#: Uses in a toxic text, times the logarithm of how much commoner they are there, below which a beginning is chance.
+LEAST_WEIGHT = 0.15
 _LEVEL = 9
 _LONGEST_WINDOW = 4096
 
@@ -37,22 +39,39 @@ def windows(text: bytes) -> list[bytes]:
     return out
 
 
+def _beginnings(word: str) -> list[str]:
+    return [word[:n] for n in STEM_LENGTHS if len(word) >= n]
+
+
 def marking_words(toxic: list[bytes], ordinary: list[bytes], limit: int = TOXIC_STEMS) -> list[bytes]:
-    """Words whose first letters many toxic and few ordinary texts hold, the strongest last.
+    """Words whose first letters toxic texts use far more than ordinary ones, the strongest last.
 
-    Inflected forms are rare one by one, so their common beginnings are counted. A beginning must stand in a fiftieth of
-    the toxic texts, or a few copies of one text would lend it all their words.
+    Inflected forms are rare one by one, so their common beginnings are counted, at several lengths in characters. Each
+    different word of a text counts once: an ordinary text may hold one word with such a beginning, while toxic texts hold
+    many. A beginning must stand in a fiftieth of the toxic texts, or a few copies of one text would lend it all their
+    words. Of beginnings that continue each other only the strongest counts, with all its frequent forms.
     """
-    stems = lambda texts: Counter(s for t in texts for s in {w[:STEM_BYTES] for w in t.lower().split() if len(w) >= STEM_BYTES})
-    inside, outside = stems(toxic), stems(ordinary)
-    ratio = {s: math.log((n + 0.5) / (len(toxic) + 1)) - math.log((outside[s] + 0.5) / (len(ordinary) + 1)) for s, n in inside.items() if n >= max(3, len(toxic) / 50)}
-    chosen = sorted((s for s in ratio if ratio[s] > 1.5), key=lambda s: (-ratio[s] * inside[s], s))[:limit]
-    forms: dict[bytes, Counter] = {s: Counter() for s in chosen}
-    for t in toxic:
-        for w in t.lower().split():
-            if w[:STEM_BYTES] in forms:
-                forms[w[:STEM_BYTES]][w] += 1
-    return [w for s in reversed(chosen) for w, _ in sorted(forms[s].items(), key=lambda x: (-x[1], x[0]))[:FORMS]]
+    words = lambda texts: (set(t.decode(errors="replace").lower().split()) for t in texts)
+    toxic_words = list(words(toxic))
+    texts = Counter(s for held in toxic_words for s in {s for w in held for s in _beginnings(w)})
+    common = {s for s, n in texts.items() if n >= max(3, len(toxic) / 50)}
+    uses = lambda sets: Counter(s for held in sets for w in held for s in _beginnings(w) if s in common)
+    inside, outside = uses(toxic_words), uses(words(ordinary))
+    ratio = {s: math.log((inside[s] + 0.5) / (len(toxic) + 1)) - math.log((outside[s] + 0.5) / (len(ordinary) + 1)) for s in common}
+    chosen: list[str] = []
+    for s in sorted((s for s in ratio if ratio[s] > 1.5), key=lambda s: (-ratio[s] * inside[s], -len(s), s)):
+        if len(chosen) == limit or ratio[s] * inside[s] < LEAST_WEIGHT * len(toxic):
+            break
+        if not any(s.startswith(c) or c.startswith(s) for c in chosen):
+            chosen.append(s)
+    forms: dict[str, Counter] = {s: Counter() for s in chosen}
+    for held in toxic_words:
+        for w in held:
+            for s in _beginnings(w):
+                if s in forms:
+                    forms[s][w] += 1
+    listed = lambda s: [w for w, n in sorted(forms[s].items(), key=lambda x: (x[1], x[0])) if n >= FREQUENT]
+    return [w.encode() for s in reversed(chosen) for w in listed(s) or [s]]
 
 
 @dataclass(frozen=True)
