@@ -18,6 +18,8 @@ from spark_features.llm.queries import QUALITY_THRESHOLD, tokenizer
 from spark_features.llm.secrets import redact
 from spark_features.llm.tables import read, stored
 
+ROW_KEY = "_row_key"
+
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents whose quality score reaches the threshold; all labels of the folder teach the model.
@@ -28,16 +30,25 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return scored.where(F.col("score") >= QUALITY_THRESHOLD).drop("score")
 
 
+def _keyed(docs: DataFrame, label: str) -> DataFrame:
+    """``docs`` with a key of its own for every row, since doc_id can repeat or be NULL; written once, so keys stay."""
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), label)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies (five-word shingles, 80% alike)."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every group of near copies (five-word shingles, 80% alike): the one with the smallest doc_id."""
+    rows = _keyed(docs, "near-copies-rows")
+    groups = near_duplicates(rows, id_column=ROW_KEY).select(ROW_KEY, "component_id").join(rows.select(ROW_KEY, "doc_id"), ROW_KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW_KEY}")
+    return rows.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop every document that holds a benchmark item, small edits included."""
-    leaks = find_benchmark_items(docs, read(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop every row that holds a benchmark item, small edits included."""
+    rows = _keyed(docs, "benchmark-leaks-rows")
+    leaks = find_benchmark_items(rows, read(spark, folder, "benchmark"), id_column=ROW_KEY).select(ROW_KEY).distinct()
+    return rows.join(leaks, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

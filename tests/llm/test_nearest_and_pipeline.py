@@ -48,3 +48,14 @@ def test_pipeline_stages(spark, sf_small):
     packed = corpus_pipeline.run(spark, sf_small)
     kept = packed.select("doc_id").distinct().count()
     assert 0.5 * docs.count() < kept < docs.count()
+
+
+def test_filters_reach_repeated_and_unnamed_rows(spark, sf_small):
+    item = spark.read.parquet(sf_small + "/benchmark.parquet").where("length(text) > 60").first()["text"]
+    text = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(7, text), (7, text), (5, text), (None, text), (None, "a text of its own without any id"), (None, "a text of its own without any id"), (8, f"so {item}"), (None, f"so {item}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, sf_small).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, text), rows[4], rows[6]], key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf_small).collect()
+    assert sorted(map(tuple, clean), key=str) == sorted(rows[:6], key=str)
