@@ -10,6 +10,7 @@ nodes and single entries without computing their products.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -68,6 +69,7 @@ def _search(k: int):
                 found = [page.search(own, query, k) for own, query in zip(row.query_ids, queries, strict=True)]
                 yield pd.DataFrame({
                     "query_id": np.repeat(row.query_ids, [len(ids) for ids, _ in found]),
+                    "query_digest": np.repeat([int.from_bytes(blake2b(q.tobytes(), digest_size=8).digest(), "little", signed=True) for q in queries], [len(ids) for ids, _ in found]),
                     "vec_id": np.concatenate([ids for ids, _ in found]), "score": np.concatenate([scores for _, scores in found]),
                 })
 
@@ -89,13 +91,14 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables have columns id (long) and vector (array of doubles, exact integers for exact products). A query is
     compared with every vector of its length except those with its own id. Rows with NULL ids or vectors, or with
     NULL or non-finite components, take no part. Returns query_id, rank (from 1), vec_id and score; fewer than ``k`` rows if
-    there are fewer vectors. Every block of queries meets every page once; only each page's best ``k`` are shuffled.
+    there are fewer vectors. Equal query rows are answered once, and different vectors with one id each have their own
+    ranks. Every block of queries meets every page once; only each page's best ``k`` are shuffled.
     """
     sound = "id IS NOT NULL AND size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
     pages = _gathered(vectors.select("id", "vector").where(sound), PAGE_ROWS, ("ids", "vectors"))
-    blocks = _gathered(queries.select("id", "vector").where(sound), QUERIES_PER_BLOCK, ("query_ids", "query_vectors"))
+    blocks = _gathered(queries.select("id", "vector").where(sound).distinct(), QUERIES_PER_BLOCK, ("query_ids", "query_vectors"))
     # Written as a difference, the condition is no key: the pages stay spread out and the blocks travel to them.
     met = pages.crossJoin(blocks.withColumnRenamed("width", "query_width")).where("width - query_width = 0")
-    found = met.drop("width", "query_width").mapInPandas(_search(k), "query_id long, vec_id long, score double")
-    place = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
+    found = met.drop("width", "query_width").mapInPandas(_search(k), "query_id long, query_digest long, vec_id long, score double")
+    place = F.expr("row_number() OVER (PARTITION BY query_id, query_digest ORDER BY score DESC, vec_id)")
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))

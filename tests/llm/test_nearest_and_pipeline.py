@@ -31,6 +31,13 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     assert nearest.top_products(table.where("false"), table.where("false"), 5).count() == 0
 
 
+def test_repeated_query_rows_keep_all_ranks(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(10)], "id long, vector array<double>")
+    queries = spark.createDataFrame([(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [-1.0, 0.0])], "id long, vector array<double>")
+    got = sorted((r["query_id"], r["rank"], r["vec_id"]) for r in nearest.top_products(table, queries, 3).collect())
+    assert got == [(0, 1, 9), (0, 2, 8), (0, 3, 7), (1, 1, 0), (1, 1, 9), (1, 2, 2), (1, 2, 8), (1, 3, 3), (1, 3, 7)]
+
+
 def test_embedding_query(spark, sf_small):
     rows = sorted(spark.read.parquet(sf_small + "/embeddings.parquet").select("vec_id", "embedding").collect())
     vectors = np.floor(np.array([r["embedding"] for r in rows], dtype=np.float64) * 256)
