@@ -12,7 +12,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NoSharedFolderError(RuntimeError):
@@ -35,3 +35,15 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder path under the shared root."""
     return posixpath.join(shared_root(spark), "spark-features", f"{label}-{uuid.uuid4().hex}")
+
+
+def kept(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back.
+
+    Later steps then start from files that every executor can read: the rows stay the same however often they are
+    read, and a lost executor costs one task's work instead of everything before it. The files stay until the
+    shared folder is cleared.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -19,6 +21,11 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
         s = df[c]
+        known = s.dropna()
+        if len(known) and isinstance(known.iloc[0], datetime.date) and s.dtype == object:
+            s = pd.to_datetime(s)
+        elif len(known) and isinstance(known.iloc[0], (list, np.ndarray)):
+            df[c] = s.map(lambda v: list(v) if isinstance(v, (list, np.ndarray)) else v)
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
