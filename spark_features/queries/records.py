@@ -44,7 +44,7 @@ b AS (
     day_of_week DESC NULLS LAST, label DESC NULLS LAST) = 1)"""
 
 # The merged table: the later arrival's values, avg_past_amount and channel from the one delivery that has them.
-_MERGED = (
+MERGED_CTE = (
     _CANDIDATES
     + """,
 merged AS (
@@ -59,7 +59,7 @@ merged AS (
 
 # One row per transaction of either delivery.
 MERGED_TRANSACTIONS_SQL = (
-    _MERGED
+    MERGED_CTE
     + """
 SELECT transaction_id, user_id, amount, category, age, tenure_days, num_past_txns, avg_past_amount, is_international,
   hour_of_day, day_of_week, label, txn_ts, ingest_ts, channel, event_date FROM merged"""
@@ -80,7 +80,7 @@ WHERE len(changed_columns) > 0"""
 
 # The latest of all earlier matching transactions, found by comparing each with every other of its account and amount.
 PROBABLE_REPEATS_SQL = (
-    _MERGED
+    MERGED_CTE
     + """
 SELECT y.transaction_id, y.txn_ts, y.user_id, y.amount, x.transaction_id AS earlier_transaction_id, x.txn_ts AS earlier_txn_ts
 FROM merged y JOIN merged x ON x.user_id = y.user_id AND x.amount = y.amount AND x.transaction_id <> y.transaction_id
