@@ -4,16 +4,16 @@ All of them are aggregates whose partial results are computed inside every
 task, so no input row is shuffled, a hot key cannot overload one task, and
 only a few scalars reach the driver.
 
-Quantiles need more care at scale. Quantile sketches are merged per group of
-tasks rather than in one final task, whatever the input's size, and the
-groups' quantiles bracket the quantile of the whole input. ``quantiles``
-then refines that bracket with exact histograms: each pass counts the values
-below the current range and groups those inside it into at most ``buckets``
-buckets (log-spaced over wide ranges, equal-width or one per value over
-narrow ones), keeping only the buckets that hold the target ranks. Every
-pass sends at most ``buckets`` small rows per task and range, each narrows
-the range by up to ``buckets`` times, and every count is exact, so the
-result never depends on the sketch being right.
+Quantiles need more care at scale. Each task sketches its values, groups of
+tasks merge their sketches, and one last merge takes a sketch per group, so
+an approximate quantile needs a single scan. For an exact one, ``quantiles``
+takes a bracket from the sketch and refines it with exact histograms: each
+pass counts the values below the current range and groups those inside it
+into at most ``buckets`` buckets (log-spaced over wide ranges, equal-width or
+one per value over narrow ones), keeping only the buckets that hold the
+target ranks. Every pass sends at most ``buckets`` small rows per task and
+range, each narrows the range by up to ``buckets`` times, and every count is
+exact, so the result never depends on the sketch being right.
 """
 
 from __future__ import annotations
@@ -70,6 +70,11 @@ def moment_columns(prefix: str, c: str | Column) -> list[Column]:
     ]
 
 
+def moment_names(prefix: str) -> list[str]:
+    """Names of the fields that ``moment_columns`` writes."""
+    return [f"{prefix}__{name}" for name in ("n", "mean", "sd", "min", "max")]
+
+
 def read_moments(row, prefix: str) -> Moments:
     """Read back the fields written by ``moment_columns``."""
     return Moments(
@@ -119,25 +124,26 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Quantile sketches, merged per group of tasks
+# Quantile sketches, merged in two levels
 
 
 @dataclass(frozen=True)
 class Sketch:
     """What one sketch pass learns about the valid values of a column.
 
-    ``lo`` and ``hi`` bracket the target quantile.
+    ``approx`` is a data value near the target quantile; ``lo`` and ``hi`` lie to both sides of it.
     """
 
     n: int
     min: float | None
     max: float | None
     lo: float | None
+    approx: float | None
     hi: float | None
 
 
 def sketch_groups(df: DataFrame) -> int:
-    """How many task groups merge quantile sketches: as many as the session has shuffle partitions.
+    """How many task groups merge quantile sketches first: as many as the session has shuffle partitions.
 
     A global sketch aggregate merges one partial sketch per task in a single
     final task; grouping the tasks spreads those merges over the cluster.
@@ -150,42 +156,46 @@ def task_group(groups: int) -> Column:
     return F.spark_partition_id() % F.lit(groups)
 
 
-def quantile_sketch_columns(
-    prefix: str, c: str | Column, p: float, relative_error: float = DEFAULT_RELATIVE_ERROR
-) -> list[Column]:
-    """Aggregate columns that bracket the ``p``-quantile of ``c``.
+def _sketch_size(relative_error: float) -> Column:
+    """Size of a KLL sketch whose rank error stays well below ``relative_error``: about a third of it in 99% of cases."""
+    if not 0 < relative_error < 1:
+        raise ValueError(f"relative_error must lie in (0, 1), got {relative_error}")
+    return F.lit(min(65_535, max(8, math.ceil(16 / relative_error))))
+
 
-    Embed them in an aggregate (global or per task group) and combine the
-    result rows with ``read_sketch``.
+def quantile_sketch_columns(prefix: str, c: str | Column, relative_error: float = DEFAULT_RELATIVE_ERROR) -> list[Column]:
+    """Aggregate columns that sketch the values of ``c``, to embed in an aggregate per task group.
+
+    Merge the groups' rows with ``merged_sketch_columns``.
     """
     x = valid_double(c)
-    margin = 2.0 * relative_error
-    probs = [max(0.0, p - margin), min(1.0, p + margin)]
     return [
         F.count(x).alias(f"{prefix}__qn"),
         F.min(x).alias(f"{prefix}__qmin"),
         F.max(x).alias(f"{prefix}__qmax"),
-        F.percentile_approx(x, probs, _accuracy(relative_error)).alias(f"{prefix}__qsketch"),
+        F.kll_sketch_agg_double(x, _sketch_size(relative_error)).alias(f"{prefix}__qsketch"),
     ]
 
 
-def read_sketch(rows: Sequence, prefix: str) -> Sketch:
-    """Combine per-group rows of ``quantile_sketch_columns`` into one ``Sketch``.
+def merged_sketch_columns(prefix: str, p: float, relative_error: float = DEFAULT_RELATIVE_ERROR) -> list[Column]:
+    """Aggregate columns that merge the groups' sketches and read the ``p``-quantile from them, for ``read_sketch``."""
+    n = F.sum(f"{prefix}__qn")
+    sketch = F.kll_merge_agg_double(f"{prefix}__qsketch", _sketch_size(relative_error))
+    margin = 2.0 * relative_error
+    ranks = F.array(*[F.lit(min(max(r, 0.0), 1.0)) for r in (p - margin, p, p + margin)])
+    return [
+        n.alias(f"{prefix}__qn"),
+        F.min(f"{prefix}__qmin").alias(f"{prefix}__qmin"),
+        F.max(f"{prefix}__qmax").alias(f"{prefix}__qmax"),
+        F.when(n > 0, F.kll_sketch_get_quantile_double(sketch, ranks)).alias(f"{prefix}__q"),
+    ]
 
-    A quantile of the whole input lies between the smallest and the largest
-    quantile of its groups, so the bracket stays valid for any grouping.
-    """
-    rows = [r for r in rows if r[f"{prefix}__qn"]]
-    if not rows:
-        return Sketch(0, None, None, None, None)
-    sketches = [r[f"{prefix}__qsketch"] for r in rows]
-    return Sketch(
-        n=sum(int(r[f"{prefix}__qn"]) for r in rows),
-        min=min(r[f"{prefix}__qmin"] for r in rows),
-        max=max(r[f"{prefix}__qmax"] for r in rows),
-        lo=min(q[0] for q in sketches),
-        hi=max(q[1] for q in sketches),
-    )
+
+def read_sketch(row, prefix: str) -> Sketch:
+    """Read back the fields written by ``merged_sketch_columns``; no row counts as no values."""
+    if row is None or not row[f"{prefix}__qn"]:
+        return Sketch(0, None, None, None, None, None)
+    return Sketch(int(row[f"{prefix}__qn"]), row[f"{prefix}__qmin"], row[f"{prefix}__qmax"], *row[f"{prefix}__q"])
 
 
 def read_grouped_moments(rows: Sequence, prefix: str) -> Moments:
@@ -211,14 +221,8 @@ def read_grouped_moments(rows: Sequence, prefix: str) -> Moments:
     )
 
 
-def _accuracy(relative_error: float) -> int:
-    if not 0 < relative_error < 1:
-        raise ValueError(f"relative_error must lie in (0, 1), got {relative_error}")
-    return int(math.ceil(1.0 / relative_error))
-
-
 # ---------------------------------------------------------------------------
-# Exact and banded quantiles by histogram refinement
+# Exact quantiles by histogram refinement
 
 
 @dataclass(frozen=True)
@@ -267,7 +271,7 @@ class _Slot:
     hi: float
     start: int | None  # rank of the first value in range; None until counted
     expected: int | None  # values in range, when known
-    targets: list[tuple[int, int]]  # (0-based rank, accepted rank distance)
+    targets: list[int]  # 0-based ranks
     linear: bool = False
     widened: bool = False
 
@@ -307,7 +311,7 @@ def _refine(s: _Slot, rows: list, n: int, bounds: tuple[float, float], found: di
         within = sum(r["cnt"] for r in inner)
         if below + within + above != n:
             raise RuntimeError(f"the input of {s.feature!r} changed while its quantile was computed")
-        if any(not below <= rank < below + within for rank, _ in s.targets):
+        if any(not below <= rank < below + within for rank in s.targets):
             if s.widened:
                 raise RuntimeError(f"ranks of {s.feature!r} fell outside its full value range")
             return [_Slot(s.feature, bounds[0], bounds[1], None, None, s.targets, widened=True)]
@@ -317,17 +321,17 @@ def _refine(s: _Slot, rows: list, n: int, bounds: tuple[float, float], found: di
         if sum(r["cnt"] for r in inner) != s.expected:
             raise RuntimeError(f"the input of {s.feature!r} changed while its quantile was computed")
         start = s.start
-    pending: dict[tuple, list[tuple[int, int]]] = {}
+    pending: dict[tuple, list[int]] = {}
     for r in sorted(inner, key=lambda r: r["bucket"]):
         cnt, mn, mx = r["cnt"], r["mn"], r["mx"]
-        for rank, tol in s.targets:
+        for rank in s.targets:
             if start <= rank < start + cnt:
-                if mn == mx or rank - start <= tol:
-                    found[(s.feature, rank, tol)] = mn
-                elif start + cnt - 1 - rank <= tol:
-                    found[(s.feature, rank, tol)] = mx
+                if mn == mx or rank == start:
+                    found[(s.feature, rank)] = mn
+                elif rank == start + cnt - 1:
+                    found[(s.feature, rank)] = mx
                 else:
-                    pending.setdefault((mn, mx, start, cnt), []).append((rank, tol))
+                    pending.setdefault((mn, mx, start, cnt), []).append(rank)
         start += cnt
     follow = []
     for (mn, mx, first, cnt), targets in pending.items():
@@ -414,8 +418,9 @@ def quantiles(
     ``relative_error * n + 1`` of ``p * n``. Both are None when ``n == 0``.
 
     ``sketches`` may carry the result of a sketch pass the caller already
-    ran (``quantile_sketch_columns`` read with ``read_sketch``); otherwise one
-    pass computes them, merged per group of tasks. Each further pass groups
+    ran (``quantile_sketch_columns``, merged and read with ``read_sketch``);
+    otherwise one pass computes them, which is all that the sketched value
+    needs. Each further pass groups
     the values inside the current ranges into at most ``buckets`` buckets per
     range, so memory in every task and on the driver stays bounded.
     """
@@ -424,49 +429,31 @@ def quantiles(
     named = dict(columns) if isinstance(columns, Mapping) else {c: c for c in columns}
     values, multi = _long_values(df, named)
     if sketches is None:
-        groups = sketch_groups(df)
-        rows = (
-            values.groupBy("feature", task_group(groups).alias("group"))
-            .agg(*quantile_sketch_columns("s", F.col("value"), p, relative_error))
-            .collect()
+        groups = (
+            values.groupBy("feature", task_group(sketch_groups(df)).alias("group"))
+            .agg(*quantile_sketch_columns("s", F.col("value"), relative_error))
         )
-        sketches = {name: read_sketch([r for r in rows if r["feature"] == name], "s") for name in named}
-    slots, counts, bounds, plans = [], {}, {}, {}
+        rows = {r["feature"]: r for r in groups.groupBy("feature").agg(*merged_sketch_columns("s", p, relative_error)).collect()}
+        sketches = {name: read_sketch(rows.get(name), "s") for name in named}
+    slots, counts, bounds = [], {}, {}
     for name in named:
         sk = sketches[name]
-        if sk.n == 0:
-            continue
-        targets: list[tuple[int, int]] = []
-        h = (sk.n - 1) * p
-        k = int(math.floor(h))
-        if exact:
-            targets.append((k, 0))
-            if h - k > 0 and k + 1 < sk.n:
-                targets.append((k + 1, 0))
-        band = None
-        if approx:
-            band = (min(max(math.ceil(p * sk.n) - 1, 0), sk.n - 1), int(math.floor(relative_error * sk.n)))
-            targets.append(band)
-        plans[name] = (h, k, band)
-        counts[name], bounds[name] = sk.n, (sk.min, sk.max)
-        if targets:
-            lo, hi = (sk.lo, sk.hi) if sk.lo is not None else (sk.min, sk.max)
-            slots.append(_Slot(name, lo, hi, None, None, sorted(set(targets))))
+        if exact and sk.n:
+            counts[name], bounds[name] = sk.n, (sk.min, sk.max)
+            below = math.floor((sk.n - 1) * p)
+            ranks = sorted({below, min(below + 1, sk.n - 1)}) if (sk.n - 1) * p > below else [below]
+            slots.append(_Slot(name, sk.lo, sk.hi, None, None, ranks))
     found = _resolve(values, slots, counts, bounds, buckets, multi) if slots else {}
     result = {}
     for name in named:
-        sk = sketches[name]
-        if sk.n == 0:
-            result[name] = Quantiles(0, None, None)
-            continue
-        h, k, band = plans[name]
-        value = None
-        if exact:
-            x_k = found[(name, k, 0)]
-            x_next = found.get((name, k + 1, 0), x_k)
-            value = x_k + (h - k) * (x_next - x_k) if x_next != x_k else x_k
-        sketched = None if band is None else found[(name, band[0], band[1])]
-        result[name] = Quantiles(sk.n, value, sketched)
+        sk, value = sketches[name], None
+        if exact and sk.n:
+            position = (sk.n - 1) * p
+            below = math.floor(position)
+            low = found[(name, below)]
+            high = found.get((name, below + 1), low)
+            value = low + (position - below) * (high - low) if high != low else low
+        result[name] = Quantiles(sk.n, value, sk.approx if approx else None)
     return result
 
 

@@ -174,11 +174,10 @@ def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
 def fit(df: DataFrame, spec: FeatureSpec = DISTRIBUTED_SPEC, *, both_thresholds: bool = False) -> FeatureStats:
     """Fit the statistics of ``spec`` on ``df``.
 
-    One aggregate computes the row count, the amount moments and a quantile
-    sketch; above a few hundred input files it runs per group of tasks so no
-    single task merges every partial sketch. The exact threshold (and the
-    sketched one, when grouped) adds histogram passes over the amount column
-    only, usually one. A discovered vocabulary adds one distinct over the
+    One scan gives the row count, the amount moments and the sketched threshold,
+    aggregated per group of tasks first so that no single task merges every
+    partial sketch. The exact threshold adds histogram passes over the amount
+    column only, usually one. A discovered vocabulary adds one distinct over the
     category column, run alongside. ``both_thresholds`` fits both thresholds.
     """
     require_columns(df, spec.required)
@@ -199,10 +198,14 @@ def _fit_amount(df: DataFrame, spec: FeatureSpec, both_thresholds: bool) -> Feat
     groups = stats.sketch_groups(df)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     aggs += stats.moment_columns("amt", spec.amount)
-    aggs += stats.quantile_sketch_columns("amt", spec.amount, spec.quantile, spec.relative_error)
-    rows = df.groupBy(stats.task_group(groups).alias("task_group")).agg(*aggs).collect()
+    aggs += stats.quantile_sketch_columns("amt", spec.amount, spec.relative_error)
+    grouped = df.groupBy(stats.task_group(groups).alias("task_group")).agg(*aggs)
+    merged = grouped.agg(
+        F.collect_list(F.struct("n_rows", *stats.moment_names("amt"))).alias("groups"),
+        *stats.merged_sketch_columns("amt", spec.quantile, spec.relative_error),
+    ).first()
+    rows, sketch = merged["groups"], stats.read_sketch(merged, "amt")
     m = stats.read_grouped_moments(rows, "amt")
-    sketch = stats.read_sketch(rows, "amt")
     want_exact = spec.threshold == "exact" or both_thresholds
     want_approx = spec.threshold == "approx" or both_thresholds
     exact, approx = None, None

@@ -95,11 +95,7 @@ def agg_quantile_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agg_quantile_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Count and sketched 95th percentile of the valid amounts.
-
-    One sketch pass up to a few hundred input tasks; beyond that sketches
-    merge per task group and one histogram pass picks a value in the band.
-    """
+    """Count and sketched 95th percentile of the valid amounts, in one scan."""
     q = stats.quantiles(txns(spark, folder), ["amount"], 0.95, exact=False, approx=True, relative_error=0.001)
     return spark.createDataFrame([(q["amount"].n, q["amount"].approx)], "n_amounts bigint, p95_amount_approx double")
 

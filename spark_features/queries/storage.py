@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_features.operators.partitioning import partition_sizes, rebalance
-from spark_features.plans.features import EXACT_SPEC
+from spark_features.plans.features import DISCOVERED_SPEC, EXACT_SPEC
 from spark_features.plans.jobs import RunSummary, run, run_both, run_distributed, run_single_file
 from spark_features.queries.tables import table_path, txn_late, txns
 from spark_features.sources.parquet import read_table, union_all, write_table
@@ -85,9 +85,9 @@ def feature_job_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def features_job_mixed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The single-file job on both deliveries at once, whose files differ in columns; the features read back."""
+    """Features of both deliveries at once, whose files differ in columns; the features read back."""
     out = fresh_folder(spark, "features-mixed-files")
-    run_single_file(spark, folder, out, glob="txn*.parquet")
+    run(spark, folder, out, DISCOVERED_SPEC, glob="txn*.parquet")
     return spark.read.parquet(out)
 
 

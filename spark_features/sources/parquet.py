@@ -118,13 +118,11 @@ def write_table(
     """Write ``df`` as Parquet to the folder ``path``.
 
     ``mode="overwrite"`` replaces whatever the folder held; missing parent
-    folders are created. ``num_files=1`` merges all partitions into one
-    writer without a shuffle; a larger ``num_files`` spreads the rows
-    round-robin over exactly that many partitions; when overwriting, a
-    round that left a file out (possible only when every input partition is
-    smaller than ``num_files``) is redone by numbering the rows in one
-    partition and splitting the numbers into ranges, so the folder holds
-    exactly ``num_files`` data files whenever there are that many rows.
+    folders are created. ``num_files`` spreads the rows round-robin over that
+    many partitions, so reading and computing them stays parallel whatever the
+    number of files; when overwriting, tiny inputs that left a file out are
+    dealt again by ranges of row numbers, so the folder holds exactly
+    ``num_files`` data files whenever there are that many rows.
     Without ``num_files`` the existing partitioning is kept and no shuffle is
     added. No index column is added.
 
@@ -144,24 +142,16 @@ def write_table(
 
     if num_files is None:
         save(df)
-    elif num_files == 1:
-        # One writer does all the work either way; merging partitions avoids
-        # shuffling every row to it first.
-        save(df.coalesce(1))
-    else:
-        save(df.repartition(num_files))
-        if mode == "overwrite":
-            written = df.sparkSession.read.parquet(path)
-            if len(written.inputFiles()) < num_files and written.count() >= num_files:
-                # Round-robin starts each input partition at its own offset, so
-                # when every input partition holds fewer than num_files rows a
-                # target can stay empty. Numbered 0..n-1 within one merged
-                # partition and split into ranges, every file gets rows; the
-                # numbering also keeps the optimizer from folding the merge
-                # into the repartition.
-                order = "__spark_features_row"
-                numbered = df.coalesce(1).withColumn(order, F.monotonically_increasing_id())
-                save(numbered.repartitionByRange(num_files, order).drop(order))
+        return
+    save(df.repartition(num_files))
+    if mode == "overwrite" and num_files > 1:
+        written = df.sparkSession.read.parquet(path)
+        if len(written.inputFiles()) < num_files and written.count() >= num_files:
+            # Round-robin starts each input partition at its own offset, so when
+            # every input partition holds fewer than num_files rows a target can
+            # stay empty. Ranges of row numbers always have rows.
+            order = "__spark_features_row"
+            save(df.withColumn(order, F.monotonically_increasing_id()).repartitionByRange(num_files, order).drop(order))
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:

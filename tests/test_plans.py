@@ -33,7 +33,7 @@ def test_statistics_read_only_needed_columns(spark, sf_small):
 
     from spark_features.operators.stats import moment_columns, quantile_sketch_columns
 
-    plan = formatted(df.agg(*moment_columns("a", "amount"), *quantile_sketch_columns("a", "amount", 0.95)))
+    plan = formatted(df.agg(*moment_columns("a", "amount"), *quantile_sketch_columns("a", "amount")))
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert read_schema and all("amount" in s and "category" not in s and "user_id" not in s for s in read_schema)
     assert "ObjectHashAggregate" in plan or "HashAggregate" in plan

@@ -51,3 +51,28 @@ def test_single_file_stream_under_a_folder_with_glob_characters(spark, scratch):
     q = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start(f"{scratch}/out")
     q.awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").count() == 7
+
+
+def test_repeats_pass_once_across_a_restart(spark, odd, scratch):
+    """Stopped after its first batch and started again, the stream loses and repeats nothing."""
+    from spark_features.queries.streams import DIFFERENT_RECORDS_SQL, RECORD_COLUMNS
+    from spark_features.queries.tables import txn_late, txns
+    from spark_features.streaming.once import start_once_stream
+    from tests.helpers import duck, frames_differ
+
+    sources = {}
+    for name, rows in (("txns", txns(spark, odd)), ("late", txn_late(spark, odd))):
+        rows.repartition(3).write.parquet(f"{scratch}/{name}")
+        sources[f"{scratch}/{name}"] = rows.schema
+    places = f"{scratch}/out", f"{scratch}/checkpoint"
+    query = start_once_stream(spark, sources, RECORD_COLUMNS, *places, max_files_per_trigger=1, available_now=False, processing_time="0 seconds")
+    while query.isActive and query.lastProgress is None:
+        query.awaitTermination(0.2)
+    query.stop()
+    first = spark.read.parquet(places[0]).count()
+    start_once_stream(spark, sources, RECORD_COLUMNS, *places, max_files_per_trigger=1).awaitTermination()
+    got = spark.read.parquet(places[0]).toPandas()
+    want = duck(odd).sql(DIFFERENT_RECORDS_SQL).df()
+    assert 0 < first < len(got) and frames_differ(got[list(RECORD_COLUMNS)], want) is None
+    start_once_stream(spark, sources, RECORD_COLUMNS, *places).awaitTermination()
+    assert spark.read.parquet(places[0]).count() == len(got)
