@@ -7,11 +7,13 @@ variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_features.llm.contamination import find_benchmark_items
+from spark_features.llm.exact_copies import create_index, exact_copies
 from spark_features.llm.licenses import find_licenses
 from spark_features.llm.near_duplicates import near_duplicates
 from spark_features.llm.nearest import top_products
@@ -22,9 +24,11 @@ from spark_features.llm.sharding import shard_documents
 from spark_features.llm.tables import read
 from spark_features.llm.tokens import token_counts
 from spark_features.llm.toxicity import toxicity_scores
+from spark_features.llm.whitening import fit_whitening, whiten
+from spark_features.sources.workdir import fresh_folder
 
 QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.7, 0.3
-TOKEN_LIMIT, SHARDS, NEIGHBOURS, QUERY_STEP = 512, 8, 5, 50
+TOKEN_LIMIT, SHARDS, NEIGHBOURS, QUERY_STEP, COMPONENTS = 512, 8, 5, 50, 4
 
 
 def tokenizer(name: str) -> str:
@@ -89,10 +93,35 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_benchmark_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
 
 
-def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The five highest inner products for every fiftieth vector, on components rounded down to 1/256."""
+def _whole_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The sound embeddings as (id, vector), with components rounded down to 1/256 and counted in that unit."""
     # Non-finite components go first, since floor() would turn them into finite ones.
     sound = read(spark, folder, "embeddings").select(F.col("vec_id").cast("long").alias("id"), "embedding")
     sound = sound.where("forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))")
-    vectors = sound.select("id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
+    return sound.select("id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products for every fiftieth vector, on components rounded down to 1/256."""
+    vectors = _whole_vectors(spark, folder).withColumn("vector", F.col("vector").cast("array<double>"))
     return top_products(vectors, vectors.where(F.col("id") % QUERY_STEP == 0), NEIGHBOURS)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates along the main axes of all vectors, scaled to unit variance."""
+    vectors = _whole_vectors(spark, folder)
+    model = fit_whitening(vectors, COMPONENTS)
+    rows = whiten(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    shares = [float(v / model.total_variance) for v in model.variances] if model else []
+    return rows.select(
+        F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("at")).alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which one keeps its text when all are added to a new index of digests."""
+    index = f"document_digests_{uuid.uuid4().hex}"
+    create_index(spark, index, path=fresh_folder(spark, "digest-index"))
+    return exact_copies(read(spark, folder, "documents"), index, "documents")
