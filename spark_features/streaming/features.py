@@ -10,10 +10,8 @@ readers of the output folder see only committed files.
 
 from __future__ import annotations
 
-import os
 import posixpath
 import re
-from urllib.parse import urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +35,11 @@ def _escape_glob(text: str) -> str:
     return _GLOB_SPECIALS.sub(r"\\\1", text)
 
 
-def _as_stream_path(path: str) -> str:
-    """A single local file becomes a one-file glob, since the file source lists folders."""
-    parts = urlsplit(path)
-    local = parts.path if parts.scheme in ("", "file") else None
-    if local is not None and os.path.isfile(local):
+def _as_stream_path(spark: SparkSession, path: str) -> str:
+    """A single file becomes a one-file glob, since the file source lists folders; the path can lie in any store."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(place) and store.getFileStatus(place).isFile():
         parent, name = posixpath.split(path)
         return posixpath.join(_escape_glob(parent), "{" + _escape_glob(name) + "}")
     return path
@@ -54,7 +52,7 @@ def read_stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_as_stream_path(path))
+    return reader.parquet(_as_stream_path(spark, path))
 
 
 def score_stream(stream: DataFrame, fitted: FeatureStats, spec: FeatureSpec = DISTRIBUTED_SPEC) -> DataFrame:
