@@ -4,6 +4,7 @@ A text is the set of byte trigrams it holds, hashed to 65,536 indicators. Each i
 of its frequency in good and in bad texts, the vector is brought to unit length, and a linear model with hinge loss
 is fitted by dual coordinate descent. A logistic fit on texts left out of that training turns the margin into a score;
 it also sees the text's length and its number of indicators, which tell a short text from a long one that repeats itself.
+A text with hardly any indicators, down to an empty one, shows too little to be called good, and its score is lowered.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from spark_features.llm.labelled import Sample, fit_logistic, labelled_sample, l
 INDICATORS = 1 << 16
 #: Longer texts aren't in the sample; their length counts as this one.
 LONGEST_TAUGHT = 1 << 15
+#: The share of good texts that may have fewer indicators than it takes to be sure of a text.
+SHORTEST_GOOD = 0.01
 
 
 def trigrams(text: bytes) -> np.ndarray:
@@ -63,10 +66,13 @@ def dual_coordinate_descent(rows: list[tuple[np.ndarray, np.ndarray]], labels: n
 
 @dataclass(frozen=True)
 class QualityModel:
+    """``enough`` is how many indicators nearly all good texts of the sample have: with fewer, the score falls towards 0."""
+
     ratios: np.ndarray
     weighted: np.ndarray
     bias: float
     calibration: np.ndarray
+    enough: float = 0.0
 
     def features(self, texts: list[bytes]) -> np.ndarray:
         """Margin, log length and log number of indicators of each text."""
@@ -79,7 +85,9 @@ class QualityModel:
         return out
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        return logistic(self.features(texts) @ self.calibration[:3] + self.calibration[3])
+        features = self.features(texts)
+        fair = logistic(features @ self.calibration[:3] + self.calibration[3])
+        return fair * np.minimum(np.expm1(features[:, 2]) / self.enough, 1.0) if self.enough else fair
 
 
 def _row(at: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +112,8 @@ def fit_quality(sample: Sample) -> QualityModel:
         return model
     held = np.flatnonzero(aside)
     calibration = fit_logistic(model.features([sample.texts[i] for i in held]), y[held], sample.weights[held], penalty=0.05)
-    return QualityModel(ratios, model.weighted, model.bias, calibration)
+    good = [len(sets[i]) for i in np.flatnonzero(y == 1)]
+    return QualityModel(ratios, model.weighted, model.bias, calibration, float(np.quantile(good, SHORTEST_GOOD)) if good else 0.0)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, *, per_class: int = 2500, carry: list[str] | None = None, taught_by: DataFrame | None = None) -> DataFrame:
@@ -112,8 +121,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, *, per_class: int = 2500,
 
     ``labels`` (doc_id, quality) teach the model, from at most ``per_class`` texts of each label, found in ``taught_by``
     (``docs`` if not given). Returns the columns
-    ``carry`` (doc_id if not given) and ``score``, one row for each row of ``docs``; NULL and empty texts get the
-    score of a text without features. Without any labelled text every score is 0.5.
+    ``carry`` (doc_id if not given) and ``score``, one row for each row of ``docs``; NULL, empty and blank texts
+    score close to 0. The sample leaves out texts over ``LONGEST_TAUGHT`` bytes; all texts are scored whole. Without any labelled text every score is 0.5.
     """
     model = fit_quality(labelled_sample(docs if taught_by is None else taught_by, labels, "quality", per_class, LONGEST_TAUGHT))
     return score_texts(docs, model, carry or ["doc_id"])
