@@ -16,39 +16,47 @@ from spark_features.llm.packing import pack
 from spark_features.llm.quality import quality_scores
 from spark_features.llm.queries import QUALITY_THRESHOLD, tokenizer
 from spark_features.llm.secrets import redact
-from spark_features.llm.tables import read, stored
-
-ROW_KEY = "_row_key"
+from spark_features.llm.tables import all_columns, read, stored, unused
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents whose quality score reaches the threshold; all labels of the folder teach the model.
 
-    The model reads the labelled texts from the folder, so it doesn't depend on what ``docs`` holds.
+    The model reads the labelled texts from the folder, so it doesn't depend on what ``docs`` holds. NULL, empty and
+    nearly empty texts are dropped.
     """
-    scored = quality_scores(docs, read(spark, folder, "labels"), taught_by=read(spark, folder, "documents"), carry=docs.columns)
-    return scored.where(F.col("score") >= QUALITY_THRESHOLD).drop("score")
+    score = unused(docs, "score")
+    scored = quality_scores(docs, read(spark, folder, "labels"), taught_by=read(spark, folder, "documents"), carry=docs.columns, score=score)
+    return scored.where(F.col(score) >= QUALITY_THRESHOLD).select(*all_columns(docs))
+
 
+def _keyed(docs: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``docs`` with a key of its own for every row, and the key's name.
 
-def _keyed(docs: DataFrame, label: str) -> DataFrame:
-    """``docs`` with a key of its own for every row, since doc_id can repeat or be NULL; written once, so keys stay."""
-    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), label)
+    doc_id can repeat or be NULL. The rows are written once, so the keys stay.
+    """
+    key = unused(docs, "row_key")
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), label), key
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of every group of near copies (five-word shingles, 80% alike): the one with the smallest doc_id."""
-    rows = _keyed(docs, "near-copies-rows")
-    groups = near_duplicates(rows, id_column=ROW_KEY).select(ROW_KEY, "component_id").join(rows.select(ROW_KEY, "doc_id"), ROW_KEY)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW_KEY}")
-    return rows.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
+    """Keep one row of every group of near copies (five-word shingles, 80% alike): the one with the smallest doc_id.
+
+    NULL, empty and blank texts have no shingles, are nobody's copy and stay.
+    """
+    rows, key = _keyed(docs, "near-copies-rows")
+    groups = near_duplicates(rows, id_column=key).select(F.col(key).alias("key"), "component_id")
+    named = rows.select(F.col(key).alias("key"), "doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    kept = groups.join(named, "key").groupBy("component_id").agg(first.alias("first")).select(F.col("first.key").alias(key))
+    return rows.join(kept, key, "left_semi").select(*all_columns(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop every row that holds a benchmark item, small edits included."""
-    rows = _keyed(docs, "benchmark-leaks-rows")
-    leaks = find_benchmark_items(rows, read(spark, folder, "benchmark"), id_column=ROW_KEY).select(ROW_KEY).distinct()
-    return rows.join(leaks, ROW_KEY, "left_anti").select(*docs.columns)
+    """Drop every row that holds a benchmark item, small edits included; NULL and empty texts hold none and stay."""
+    rows, key = _keyed(docs, "benchmark-leaks-rows")
+    leaks = find_benchmark_items(rows, read(spark, folder, "benchmark"), id_column=key).select(key).distinct()
+    return rows.join(leaks, key, "left_anti").select(*all_columns(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,7 +66,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences of 2048 tokens."""
+    """Pack the documents' tokens into training sequences of 2048 tokens; a NULL or empty text is an end mark alone."""
     return pack(docs, tokenizer("word_bpe_49k.json"), end_id=1)
 
 

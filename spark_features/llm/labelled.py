@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from spark_features.llm.tables import all_columns
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -61,12 +63,17 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def score_texts(docs: DataFrame, model, carry: list[str]) -> DataFrame:
-    """``docs`` with a ``score`` for every text: ``model.scores`` takes a list of UTF-8 texts (NULL counts as empty)."""
+def score_texts(docs: DataFrame, model, carry: list[str], score: str = "score") -> DataFrame:
+    """``docs`` with a column ``score`` for every text: ``model.scores`` takes a list of UTF-8 texts (NULL counts as empty)."""
+    # Plain names on the way through Python, which doesn't take every name that a column can have.
+    plain = [f"c{i}" for i in range(len(carry))]
+
     def run(batches):
         for batch in batches:
             texts = [t or b"" for t in batch.column(len(carry)).cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(carry)], pa.array(model.scores(texts), pa.float64())], names=[*carry, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(carry)], pa.array(model.scores(texts), pa.float64())], names=[*plain, "score"])
 
-    rows = docs.select(*(F.col(f"`{c}`") for c in carry), F.col("text").cast("string").alias("_scored_text"))
-    return rows.mapInArrow(run, StructType([*(docs.schema[c] for c in carry), StructField("score", DoubleType())]))
+    columns = dict(zip(docs.columns, all_columns(docs), strict=True))
+    rows = docs.select(*(columns[c].alias(p) for c, p in zip(carry, plain, strict=True)), F.col("text").cast("string").alias("text"))
+    schema = StructType([*(StructField(p, docs.schema[c].dataType) for c, p in zip(carry, plain, strict=True)), StructField("score", DoubleType())])
+    return rows.mapInArrow(run, schema).toDF(*carry, score)

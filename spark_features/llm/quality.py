@@ -116,13 +116,13 @@ def fit_quality(sample: Sample) -> QualityModel:
     return QualityModel(ratios, model.weighted, model.bias, calibration, float(np.quantile(good, SHORTEST_GOOD)) if good else 0.0)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, *, per_class: int = 2500, carry: list[str] | None = None, taught_by: DataFrame | None = None) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, *, per_class: int = 2500, carry: list[str] | None = None, taught_by: DataFrame | None = None, score: str = "score") -> DataFrame:
     """Score every whole text of ``docs`` (columns doc_id, text) between 0 and 1; higher means good quality likelier.
 
     ``labels`` (doc_id, quality) teach the model, from at most ``per_class`` texts of each label, found in ``taught_by``
     (``docs`` if not given). Returns the columns
-    ``carry`` (doc_id if not given) and ``score``, one row for each row of ``docs``; NULL, empty and blank texts
+    ``carry`` (doc_id if not given) and the score under the name ``score``, one row for each row of ``docs``; NULL, empty and blank texts
     score close to 0. The sample leaves out texts over ``LONGEST_TAUGHT`` bytes; all texts are scored whole. Without any labelled text every score is 0.5.
     """
     model = fit_quality(labelled_sample(docs if taught_by is None else taught_by, labels, "quality", per_class, LONGEST_TAUGHT))
-    return score_texts(docs, model, carry or ["doc_id"])
+    return score_texts(docs, model, carry or ["doc_id"], score)

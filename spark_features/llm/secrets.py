@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spark_features.llm.tables import all_columns, unused
+
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_VALUE = 6
 #: Kinds in the order in which spans with the same start are listed.
@@ -83,24 +85,24 @@ def is_random(value: Column) -> Column:
     return F.when(allowed, F.lit(False)).otherwise(window_entropy(value) >= threshold)
 
 
-def find_secrets(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
-    """``docs`` with a column ``secrets``: an array of (start, rank, end, kind, value) by start, then kind.
+def find_secrets(docs: DataFrame, *, text_column: str = "text", column: str = "secrets") -> DataFrame:
+    """``docs`` with a column named ``column``: an array of (start, rank, end, kind, value) by start, then kind.
 
     Positions are code points of the whole text, ends exclusive. Spans of the kind ``entropy`` never overlap those of
-    the known formats. NULL and empty texts have none. An input column named ``secrets`` is replaced.
+    the known formats. NULL and empty texts have none. An input column of that name is replaced.
     """
     text = F.coalesce(F.col(f"`{text_column}`").cast("string"), F.lit(""))
     assigned = F.filter(spans(text, "assign"), lambda s: F.length(F.regexp_extract(s["value"], ASSIGNMENT, 2)) >= MIN_VALUE)
-    out = docs.withColumn("secrets", F.concat(assigned, spans(text, "access"), spans(text, "hex")))
-    known = F.col("secrets")
+    out = docs.withColumn(column, F.concat(assigned, spans(text, "access"), spans(text, "hex")))
+    known = F.col(column)
     apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     random = F.filter(spans(text, "entropy"), lambda s: apart(s) & is_random(s["value"]))
-    return out.withColumn("secrets", F.array_sort(F.concat(known, random)))
+    return out.withColumn(column, F.array_sort(F.concat(known, random)))
 
 
 def redact(docs: DataFrame, *, text_column: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text_column`` replaced by ``mask``; overlapping spans become one mask."""
-    text = F.col(f"`{text_column}`")
+    text, column = F.col(f"`{text_column}`"), unused(docs, "secrets")
 
     def step(state: Column, span: Column) -> Column:
         before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
@@ -108,9 +110,9 @@ def redact(docs: DataFrame, *, text_column: str = "text", mask: str = "[SECRET]"
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], piece).alias("text"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate("secrets", start, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
-    found = find_secrets(docs, text_column=text_column)
-    return found.withColumn(text_column, F.when(F.size("secrets") > 0, clean).otherwise(text)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    clean = F.aggregate(column, start, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
+    found = find_secrets(docs, text_column=text_column, column=column)
+    return found.withColumn(text_column, F.when(F.size(column) > 0, clean).otherwise(text)).select(*all_columns(docs))
 
 
 def secret_report(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

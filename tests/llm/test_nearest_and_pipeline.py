@@ -48,15 +48,25 @@ def test_embedding_query(spark, sf_small):
 
 def test_pipeline_stages(spark, sf_small):
     docs = spark.read.parquet(sf_small + "/documents.parquet")
-    extra = docs.withColumn("score", F.lit("x"))
-    for name, stage in corpus_pipeline.STAGES[1:-1]:
+    clashing = ("score", "secrets", "row_key", "key", "a.b", "component_id")
+    extra = docs.select("*", *[F.lit(c).alias(c) for c in clashing])
+    for name, stage in corpus_pipeline.STAGES:
         kept = stage(spark, extra, sf_small)
-        assert kept.columns == extra.columns and 0 < kept.count() <= docs.count(), name
+        assert 0 < kept.count() and stage(spark, extra.where("false"), sf_small).count() == 0, name
+        if stage is not corpus_pipeline.pack_sequences:
+            assert kept.columns == extra.columns and kept.count() <= docs.count(), name
+            assert kept.select(*[F.col(f"`{c}`") for c in clashing]).distinct().collect() == [clashing], name
     packed = corpus_pipeline.run(spark, sf_small)
     kept = packed.select("doc_id").distinct().count()
     assert 0.5 * docs.count() < kept < docs.count()
 
 
+def test_nearly_empty_texts_are_poor(spark, sf_small):
+    good = spark.read.parquet(sf_small + "/labels.parquet").where("quality = 1").join(spark.read.parquet(sf_small + "/documents.parquet"), "doc_id").where("length(text) > 300").first()["text"]
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, " \n"), (4, "a"), (5, "click here"), (6, "???"), (7, good)], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_poor_texts(spark, docs, sf_small).collect()] == [7]
+
+
 def test_filters_reach_repeated_and_unnamed_rows(spark, sf_small):
     item = spark.read.parquet(sf_small + "/benchmark.parquet").where("length(text) > 60").first()["text"]
     text = "one two three four five six seven eight nine ten eleven twelve"
