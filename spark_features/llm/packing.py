@@ -29,24 +29,27 @@ WINDOWS_PER_BLOCK = 256
 def differencing(lengths: np.ndarray, windows: int) -> np.ndarray:
     """Assign each length to one of ``windows`` windows with near-equal sums; returns the window of each length."""
     parent = np.arange(len(lengths))
-    # A partial partition holds its loaded windows only: loads ascending, and for each the piece that names it.
-    heap = [(-int(x), i, np.array([x], dtype=np.int64), np.array([i])) for i, x in enumerate(lengths)]
+    # A partial partition lists its loaded windows, emptiest first. A window is one number: its load in the upper bits
+    # and the piece that names it in the lower ones, so that windows sort by load.
+    bits = len(lengths).bit_length()
+    names = (1 << bits) - 1
+    heap = [(-x, i, [(x << bits) + i]) for i, x in enumerate(lengths.tolist())]
     heapq.heapify(heap)
     ticket = len(heap)
     while len(heap) > 1:
-        _, _, loads, names = heapq.heappop(heap)
-        _, _, other, other_names = heapq.heappop(heap)
-        shared = max(0, len(loads) + len(other) - windows)
-        if shared:  # the other's fullest windows meet empty ones, its emptier ones the least loaded here
-            parent[other_names[:shared][::-1]] = names[:shared]
-            loads = loads.copy()
-            loads[:shared] += other[:shared][::-1]
-        loads = np.concatenate([loads, other[shared:]])
-        names = np.concatenate([names, other_names[shared:]])
-        order = np.argsort(loads, kind="stable")
-        loads, names = loads[order], names[order]
-        uneven = loads[-1] - (loads[0] if len(loads) == windows else 0)
-        heapq.heappush(heap, (-int(uneven), ticket, loads, names))
+        _, _, part = heapq.heappop(heap)
+        _, _, other = heapq.heappop(heap)
+        if len(other) > len(part):
+            part, other = other, part
+        # The other's fullest windows meet the emptiest ones here, as far as there are not enough windows for both.
+        for i in range(len(part) + len(other) - windows):
+            window = other.pop()
+            parent[window & names] = part[i] & names
+            part[i] += window & ~names
+        part += other
+        part.sort()
+        uneven = (part[-1] >> bits) - (part[0] >> bits if len(part) == windows else 0)
+        heapq.heappush(heap, (-uneven, ticket, part))
         ticket += 1
     while (parent[parent] != parent).any():
         parent = parent[parent]

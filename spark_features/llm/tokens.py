@@ -9,11 +9,12 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -28,6 +29,14 @@ _WIDE_SPACE = re.compile(r"\s | \s")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
+def _packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
+
+
 class PieceEncoder:
     """Ids (little-endian unsigned 32-bit) or counts of texts, remembering the pieces it has seen."""
 
@@ -41,8 +50,10 @@ class PieceEncoder:
         self.known: dict[str, int | bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
+        """The text's pieces. Only the first, which has no space before it in the text, begins with a space here."""
         parts = _BETWEEN_WORDS.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
-        return [parts[0], *(" " + p for p in parts[1:])]
+        parts[0] = " " + parts[0]
+        return parts
 
     def encode(self, texts: list[str]) -> list[int] | list[bytes]:
         """What the tokenizer gives for each whole text, without special tokens added."""
@@ -52,8 +63,9 @@ class PieceEncoder:
         new = list(set().union(*cut).difference(self.known)) if cut else []
         for i in range(0, len(new), 20_000):
             part = new[i : i + 20_000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update(zip(part, map(len, encoded) if self.counts else (np.array(e.ids, dtype="<u4").tobytes() for e in encoded), strict=True))
+            as_written = [p[1:] if p.startswith(" ") else " " + p for p in part]
+            encoded = self.tokenizer.encode_batch_fast(as_written, add_special_tokens=False)
+            self.known.update(zip(part, map(len, encoded) if self.counts else (_packed(e.ids) for e in encoded), strict=True))
         get = self.known.__getitem__
         return [sum(map(get, c)) for c in cut] if self.counts else [b"".join(map(get, c)) for c in cut]
 
