@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from spark_features.llm.tables import stored
 from spark_features.sources.workdir import fresh_folder
 
-#: Pieces that a worker process remembers: about 200 MB.
-MAX_PIECES = 1_000_000
+#: Pieces that a worker process remembers: about 400 MB.
+MAX_PIECES = 2_000_000
 _WIDE_SPACE = re.compile(r"\s | \s")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
