@@ -85,19 +85,35 @@ def is_random(value: Column) -> Column:
     return F.when(allowed, F.lit(False)).otherwise(window_entropy(value) >= threshold)
 
 
+def _counts(kind: str, found: Column) -> Column:
+    """Whether a match of a kind's pattern is a secret: assigned values need a least length."""
+    return F.length(F.regexp_extract(found, ASSIGNMENT, 2)) >= MIN_VALUE if kind == "assign" else F.lit(True)
+
+
+def _blanked(text: Column, kind: str) -> Column:
+    """``text`` with as many spaces in place of each secret of one kind, so that all other positions stay."""
+    pattern = PATTERNS[kind]
+    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    blank = lambda x: F.when(_counts(kind, x), F.repeat(F.lit(" "), F.length(x))).otherwise(x)
+    parts = F.zip_with(between, found, lambda b, f: F.concat(b, F.coalesce(blank(f), F.lit(""))))
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.array_join(parts, "")).otherwise(text)
+
+
 def find_secrets(docs: DataFrame, *, text_column: str = "text", column: str = "secrets") -> DataFrame:
     """``docs`` with a column named ``column``: an array of (start, rank, end, kind, value) by start, then kind.
 
-    Positions are code points of the whole text, ends exclusive. Spans of the kind ``entropy`` never overlap those of
-    the known formats. NULL and empty texts have none. An input column of that name is replaced.
+    Positions are code points of the whole text, ends exclusive. Spans of the kind ``entropy`` are sought in what the
+    known formats leave over, so a random string joined to a known secret is found too. NULL and empty texts have none.
+    An input column of that name is replaced.
     """
     text = F.coalesce(F.col(f"`{text_column}`").cast("string"), F.lit(""))
-    assigned = F.filter(spans(text, "assign"), lambda s: F.length(F.regexp_extract(s["value"], ASSIGNMENT, 2)) >= MIN_VALUE)
-    out = docs.withColumn(column, F.concat(assigned, spans(text, "access"), spans(text, "hex")))
-    known = F.col(column)
-    apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    random = F.filter(spans(text, "entropy"), lambda s: apart(s) & is_random(s["value"]))
-    return out.withColumn(column, F.array_sort(F.concat(known, random)))
+    assigned = F.filter(spans(text, "assign"), lambda s: _counts("assign", s["value"]))
+    rest = unused(docs, "rest")
+    out = docs.withColumn(rest, text)
+    for kind in KINDS[:-1]:
+        out = out.withColumn(rest, _blanked(F.col(rest), kind))
+    random = F.filter(spans(F.col(rest), "entropy"), lambda s: is_random(s["value"]))
+    return out.withColumn(column, F.array_sort(F.concat(assigned, spans(text, "access"), spans(text, "hex"), random))).drop(rest)
 
 
 def redact(docs: DataFrame, *, text_column: str = "text", mask: str = "[SECRET]") -> DataFrame:
