@@ -15,6 +15,14 @@ TRANSACTION_KEY = ("transaction_id", "txn_ts")
 ARRIVAL = "ingest_ts"
 
 
+def by_time(df: DataFrame) -> DataFrame:
+    """``df`` dealt by ranges of event time and id, so that a day's rows lie in few partitions and a crowded day is split.
+
+    All records of a transaction share a partition: reducing them to one row needs no further shuffle.
+    """
+    return df.repartitionByRange(*reversed(TRANSACTION_KEY))
+
+
 def latest_record(columns: Sequence[str]) -> Column:
     """Aggregate that picks a transaction's counting record as a struct; ties are compared in the order of ``columns``."""
     return F.max(F.struct(ARRIVAL, *[c for c in columns if c != ARRIVAL]))
@@ -27,27 +35,30 @@ def latest_records(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return one.select(*[F.col(c) if c in TRANSACTION_KEY else F.col(f"r.{c}") for c in columns or df.columns])
 
 
-def _candidates(first: DataFrame, second: DataFrame) -> DataFrame:
+def _candidates(first: DataFrame, second: DataFrame, *, days_together: bool = False) -> DataFrame:
     """Each transaction's counting record in either delivery, as structs ``a`` and ``b`` (NULL where it has none).
 
-    One shuffle and no join: both deliveries are aggregated together, and each task reduces its own rows first.
+    One shuffle and no join: both deliveries are aggregated together. Each task reduces its own rows first, unless
+    ``days_together`` has them dealt by time.
     """
     def record(df: DataFrame) -> Column:
         return F.struct(ARRIVAL, *[c for c in df.columns if c not in (ARRIVAL, *TRANSACTION_KEY)])
 
     a = first.select(*TRANSACTION_KEY, record(first).alias("a"))
     b = second.select(*TRANSACTION_KEY, record(second).alias("b"))
-    return a.unionByName(b, allowMissingColumns=True).groupBy(*TRANSACTION_KEY).agg(F.max("a").alias("a"), F.max("b").alias("b"))
+    both = a.unionByName(b, allowMissingColumns=True)
+    return (by_time(both) if days_together else both).groupBy(*TRANSACTION_KEY).agg(F.max("a").alias("a"), F.max("b").alias("b"))
 
 
-def merge_deliveries(current: DataFrame, delivery: DataFrame, *, from_delivery: Sequence[str] = ()) -> DataFrame:
+def merge_deliveries(current: DataFrame, delivery: DataFrame, *, from_delivery: Sequence[str] = (), days_together: bool = False) -> DataFrame:
     """One row per transaction of either table, with the columns of ``current``, then those that only ``delivery`` has.
 
     The record that arrived later wins as a whole, NULLs included; ``delivery`` wins a tie. Columns that ``delivery``
     lacks keep their values from ``current``. Columns that only ``delivery`` has, and those in ``from_delivery``,
     take its values wherever it holds the transaction. Merging the same delivery again changes nothing.
+    ``days_together`` leaves each day's rows in few partitions, for writing by day.
     """
-    both = _candidates(current, delivery)
+    both = _candidates(current, delivery, days_together=days_together)
     newer = F.col("b").isNotNull() & (F.col("a").isNull() | (F.col(f"b.{ARRIVAL}") >= F.col(f"a.{ARRIVAL}")))
 
     def value(c: str) -> Column:

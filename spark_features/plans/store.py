@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_features.operators.records import latest_records, merge_deliveries
+from spark_features.operators.records import by_time, latest_records, merge_deliveries
 
 DAY = "event_date"
 _NOTE = "staged string, days array<date>"
@@ -28,8 +28,8 @@ def event_day(ts: str = "txn_ts") -> Column:
 
 
 def _write(df: DataFrame, path: str, mode: str) -> None:
-    """Write whole days; each day's rows come from few tasks, and a crowded day is split rather than left to one."""
-    df.hint("rebalance", DAY).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
+    """Write whole days. ``df`` must hold each day's rows in few partitions, since every partition writes a file per day."""
+    df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
 
 
 def create_store(path: str, records: DataFrame, *, extra: Sequence[str] = ()) -> None:
@@ -37,7 +37,7 @@ def create_store(path: str, records: DataFrame, *, extra: Sequence[str] = ()) ->
 
     ``extra`` declares columns, as in ``"channel string"``, that only later deliveries fill.
     """
-    rows = latest_records(records)
+    rows = latest_records(by_time(records))
     for column in extra:
         name, kind = column.split(maxsplit=1)
         rows = rows.withColumn(name, F.lit(None).cast(kind))
@@ -72,7 +72,7 @@ def merge_into_store(spark: SparkSession, path: str, delivery: DataFrame, name:
     if ready is None:
         ready = stage_merge(spark, path, delivery, log, from_delivery=from_delivery)
     if ready["days"]:
-        # Repeating this gives the same store, so a rerun may do it again.
+        # Repeating this gives the same store, so a rerun may do it again. Each staged file holds one day: no shuffle is needed.
         _write(spark.read.parquet(ready["staged"]), path, "overwrite")
     _put_note(spark, f"{log}/done", ready["staged"], ready["days"])
     return len(ready["days"])
@@ -90,7 +90,7 @@ def stage_merge(spark: SparkSession, path: str, delivery: DataFrame, log: str, *
     dated = [d for d in days if d is not None]
     touched = F.col(DAY).isin(dated) | F.col(DAY).isNull() if len(dated) < len(days) else F.col(DAY).isin(dated)
     current = read_store(spark, path).where(touched).drop(DAY)
-    merged = merge_deliveries(current, delivery, from_delivery=from_delivery)
+    merged = merge_deliveries(current, delivery, from_delivery=from_delivery, days_together=True)
     _write(merged.withColumn(DAY, event_day()), staged, "errorifexists")
     _put_note(spark, f"{log}/ready", staged, days)
     return _note(spark, f"{log}/ready")

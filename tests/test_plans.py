@@ -41,3 +41,17 @@ def test_statistics_read_only_needed_columns(spark, sf_small):
     tree = distinct.split("\n\n")[0]
     # A partial aggregate below the exchange and a final one above it.
     assert tree.count("HashAggregate") == 2 and tree.index("HashAggregate") < tree.index("Exchange")
+
+
+def test_rows_for_a_store_are_shuffled_once(spark, monkeypatch, scratch):
+    """Dealt by time, a transaction's records already share a task, and so do most of a day's rows."""
+    from spark_features.plans import store
+
+    plans, write = [], store._write
+    monkeypatch.setattr(store, "_write", lambda df, *a: plans.append(formatted(df).split("\n\n")[0]) or write(df, *a))
+    rows = spark.range(500).selectExpr("id AS transaction_id", "timestamp_seconds(id * 9000) AS txn_ts", "1.0D AS amount", "timestamp_seconds(id) AS ingest_ts")
+    store.create_store(f"{scratch}/store", rows)
+    assert store.merge_into_store(spark, f"{scratch}/store", rows, "again") == 52
+    assert [p.count("Exchange") for p in plans] == [1, 1, 0]
+    files = store.read_store(spark, f"{scratch}/store").inputFiles()
+    assert len(files) <= 52 + 8 and store.read_store(spark, f"{scratch}/store").count() == 500
