@@ -114,3 +114,17 @@ def test_backtest_uses_only_earlier_rows(spark, odd):
     loss = -np.log(np.where(scored.label == 1, scored.p, 1 - scored.p)).mean()
     assert (got[1]["scored_rows"], got[1]["frauds"]) == (len(scored), len(bad))
     assert math.isclose(got[1]["auc"], auc, rel_tol=1e-9) and math.isclose(got[1]["log_loss"], loss, rel_tol=1e-9)
+
+
+def test_more_models_need_no_more_scans(spark, odd, monkeypatch):
+    """Models that share their earlier rows are fitted together, to the same weights as one by one."""
+    scans = []
+    terms = fraud._loss_terms
+    monkeypatch.setattr(fraud, "_loss_terms", lambda *a: scans.append(1) or terms(*a))
+    rows, ends = txns(spark, odd), models.BACKTEST_WEEKS[2:8:3]
+    together = fraud.train_growing(rows, sum(((F.col("txn_ts") >= F.lit(e)).cast("int") for e in ends), F.lit(0)), 2)
+    assert len(scans) < 15
+    for end, model in zip(ends, together, strict=True):
+        alone = fraud.train(rows.where(F.col("txn_ts") < F.lit(end)))
+        assert (model.rows, model.frauds, model.threshold) == (alone.rows, alone.frauds, alone.threshold)
+        assert np.allclose([*model.weights, model.intercept], [*alone.weights, alone.intercept], rtol=1e-6, atol=1e-9)
