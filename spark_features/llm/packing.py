@@ -81,7 +81,7 @@ def _pieces(path: str, end_id: int, capacity: int, smallest: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, texts in text_blocks(batch.column(1)):
+            for begin, texts in text_blocks(batch.column(1), 1 << 23):  # fewer words are looked up twice than in small blocks
                 rows: list[tuple[int, int, int, int, int]] = []
                 for i, ids in enumerate(encoder(path, False).encode(texts)):
                     ids += end

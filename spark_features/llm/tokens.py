@@ -2,20 +2,25 @@
 
 Most of a text's words occur elsewhere too. ``PieceEncoder`` therefore cuts texts at single spaces between words,
 where neither byte-level nor word BPE ever joins tokens, and keeps what the tokenizer gave for each piece.
+``WordEncoder`` does the same for tokenizers that ignore case and white space and never join letters with punctuation.
+Their words are cut finer, so that fewer are new, and looked up with Arrow and NumPy for many texts at once.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import sys
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +33,20 @@ MAX_PIECES = 2_000_000
 _WIDE_SPACE = re.compile(r"\s | \s")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
+#: What a tokenizer file must say for ``WordEncoder``: texts are composed, lower-cased and cut into words by this pattern.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"},
+]
+_WORD_SPLIT = {
+    "type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True,
+}
+# Latin letters after lower-casing A-Z, but for U+0130, which becomes a letter and a mark in lower case.
+_LETTER = r"[a-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{24f}]"
+# ASCII digits and punctuation end the letters before them. All but the apostrophe (as in 'll) end before letters.
+_LETTER_THEN_SIGN = rf"({_LETTER})([!-@\[-`{{-~])"
+_SIGN_THEN_LETTER = rf"([!-&(-@\[-`{{-~])({_LETTER})"
+_PLAIN_WORD = re.compile("[a-z]+")
+
 
 def _packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit numbers."""
@@ -70,10 +89,85 @@ class PieceEncoder:
         return [sum(map(get, c)) for c in cut] if self.counts else [b"".join(map(get, c)) for c in cut]
 
 
+class WordEncoder:
+    """Ids (little-endian unsigned 32-bit) of texts, for tokenizers that ``fits`` accepts, remembering the words it has seen."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
+        from tokenizers import Tokenizer
+
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        self.special = "(?i)" + "|".join(re.escape(t["content"]) for t in rules["added_tokens"]) if rules["added_tokens"] else None
+        self.tokenizer = Tokenizer.from_file(path)
+        # Words of a-z only are their own normal form and are never cut, so these steps can be left out for them.
+        rules |= {"normalizer": None, "pre_tokenizer": rules["pre_tokenizer"]["pretokenizers"][1], "added_tokens": []}
+        self.plain = Tokenizer.from_str(json.dumps(rules))
+        for each in (self.tokenizer, self.plain):
+            each.no_truncation()
+            each.no_padding()
+        self.known: dict[str, int] = {}
+        # All words' ids in one array. Those of the word at place i stand from ends[i] to ends[i + 1].
+        self.ids, self.ends = np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    @staticmethod
+    def fits(path: str) -> bool:
+        """Whether the tokenizer's file has the rules under which texts may be cut into such words."""
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        normalizer, splits = rules["normalizer"] or {}, (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
+        return (
+            normalizer.get("normalizers") == _WORD_NORMALIZERS and len(splits) == 2 and splits[0] == _WORD_SPLIT
+            and splits[1]["type"] == "ByteLevel" and not splits[1]["add_prefix_space"] and not splits[1]["use_regex"]
+            and rules["model"]["type"] == "BPE" and not rules["model"]["dropout"]
+        )
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Each word's place in ``ends``; new words are encoded first."""
+        if len(self.known) > MAX_PIECES:  # common words were met first, so the older half stays
+            self.known = dict(islice(self.known.items(), MAX_PIECES // 2))
+            self.ends = self.ends[: MAX_PIECES // 2 + 1].copy()
+            self.ids = self.ids[: self.ends[-1]].copy()
+        new = [w for w in words if w not in self.known]
+        plain = [w for w in new if _PLAIN_WORD.fullmatch(w)]
+        other = [w for w in new if not _PLAIN_WORD.fullmatch(w)]
+        ids, lengths = [], []
+        for tokenizer, group in ((self.plain, plain), (self.tokenizer, other)):
+            for i in range(0, len(group), 20_000):
+                encoded = [e.ids for e in tokenizer.encode_batch_fast(group[i : i + 20_000], add_special_tokens=False)]
+                ids.append(_packed(list(chain.from_iterable(encoded))))
+                lengths += map(len, encoded)
+        if new:
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+            self.known.update(zip(plain + other, range(len(self.known), len(self.ends) - 1), strict=True))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """What the tokenizer gives for each whole text, without special tokens added."""
+        column = pa.array(texts, pa.large_string())
+        cut = pc.ascii_lower(column)
+        for between in (_LETTER_THEN_SIGN, _SIGN_THEN_LETTER):
+            cut = pc.replace_substring_regex(cut, between, r"\1 \2")
+        cut = pc.ascii_split_whitespace(cut)
+        words = cut.values.dictionary_encode()
+        place = self._places(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        begin = self.ends[place]
+        length = self.ends[place + 1] - begin
+        end = np.concatenate([[0], np.cumsum(length)])
+        ids = self.ids[np.repeat(begin - end[:-1], length) + np.arange(end[-1])].tobytes()
+        ends = (4 * end[cut.offsets.to_numpy()]).tolist()
+        out = [ids[a:b] for a, b in zip(ends, ends[1:])]
+        if self.special:  # a special string is one token, whatever it consists of
+            for i in np.flatnonzero(pc.match_substring_regex(column, self.special).to_numpy(zero_copy_only=False)).tolist():
+                out[i] = _packed(self.tokenizer.encode(texts[i], add_special_tokens=False).ids)
+        return out
+
+
 @lru_cache(maxsize=1)
-def encoder(path: str, counts: bool) -> PieceEncoder:
+def encoder(path: str, counts: bool) -> PieceEncoder | WordEncoder:
     """The worker process's encoder, kept between tasks."""
-    return PieceEncoder(path, counts)
+    return WordEncoder(path) if not counts and WordEncoder.fits(path) else PieceEncoder(path, counts)
 
 
 def text_blocks(column: pa.Array, max_chars: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
